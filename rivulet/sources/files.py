@@ -3,7 +3,7 @@ headed CSV, LIBSVM samples and stream-job result files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,27 +22,45 @@ def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None
 
 
 def read_lines_with_offset(spark: SparkSession, path: str,
-                           min_partitions: int | None = None) -> DataFrame:
-    """Lines with the byte offset at which each starts in its file.
-
-    Uses Hadoop's ``TextInputFormat``, whose keys are byte offsets, so files
-    split across tasks still get their true offsets.  Columns:
-    ``file_name STRING, byte_offset BIGINT, value STRING``.
+                           min_partitions: int | None = None,
+                           file_column: str | None = None) -> DataFrame:
+    """Lines with the UTF-8 byte offset at which each starts in its file.
+
+    Columns: ``file_name STRING, byte_offset BIGINT, value STRING``.  Lines
+    end at ``\\n`` only, so a trailing ``\\r`` stays in the value.
+
+    Offsets come from a distributed prefix sum: within one file split rows
+    keep file order, so each split's byte total is summed per split, the
+    splits of a file are accumulated in block order, and each line adds its
+    own position within its split.  No file is ever gathered into one task,
+    however large it is.  ``file_column`` names a partition column to report
+    as the file name instead of the file's path.
     """
-    sc = spark.sparkContext
-    conf = {"mapreduce.input.fileinputformat.input.dir.recursive": "true"}
-    rdd = sc.newAPIHadoopFile(
-        path,
-        "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
-        "org.apache.hadoop.io.LongWritable",
-        "org.apache.hadoop.io.Text",
-        conf=conf)
-    schema = T.StructType([T.StructField("byte_offset", T.LongType()),
-                           T.StructField("value", T.StringType())])
-    df = spark.createDataFrame(rdd, schema)
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions)
-    return df
+    reader = spark.read.option("lineSep", "\n")
+    if file_column:
+        reader = reader.schema(f"value STRING, `{file_column}` STRING")
+    df = (reader.text(path)
+          .select("*", F.col("_metadata.file_path").alias("_path"),
+                  F.col("_metadata.file_block_start").alias("_block"),
+                  F.monotonically_increasing_id().alias("_seq")))
+    size = F.octet_length("value").cast("bigint") + F.lit(1)
+    df = df.withColumn("_size", size)
+    blocks = (df.groupBy("_path", "_block").agg(F.sum("_size").alias("_bytes"))
+              .withColumn("_start", F.coalesce(
+                  F.sum("_bytes").over(Window.partitionBy("_path").orderBy("_block")
+                                       .rowsBetween(Window.unboundedPreceding, -1)),
+                  F.lit(0).cast("bigint"))))
+    within = F.sum("_size").over(Window.partitionBy("_path", "_block").orderBy("_seq")
+                                 .rowsBetween(Window.unboundedPreceding, -1))
+    name = F.col(file_column) if file_column else F.col("_path")
+    out = (df.join(blocks.select("_path", "_block", "_start"), ["_path", "_block"])
+           .select(name.alias("file_name"),
+                   (F.col("_start") + F.coalesce(within, F.lit(0).cast("bigint")))
+                   .alias("byte_offset"),
+                   "value"))
+    if min_partitions and out.rdd.getNumPartitions() < min_partitions:
+        out = out.repartition(min_partitions)
+    return out
 
 
 def read_text_with_file(spark: SparkSession, path: str) -> DataFrame:
