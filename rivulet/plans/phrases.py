@@ -180,3 +180,13 @@ WHERE regexp_full_match("time", '[0-9]{12}') AND substr("time", 7, 2) <= '23'
   AND NOT regexp_full_match(query, '[ \t\n\x0B\f\r]*')
   AND NOT regexp_matches(lower(query), '^[ \t\n\x0B\f\r]*(https?:|www\.)')
 """
+
+
+def phrase_popularity_sql_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SQL form of :func:`phrase_popularity` over a view of query_log."""
+    import uuid
+
+    from rivulet.functions.sql import phrase_popularity_sql
+    view = f"query_log_{uuid.uuid4().hex[:8]}"
+    _log(spark, tables_dir).createOrReplaceTempView(view)
+    return phrase_popularity_sql(spark, view, 2.0)

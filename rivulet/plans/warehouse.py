@@ -161,3 +161,37 @@ SELECT * FROM (VALUES ('id', 'bigint', false, 0), ('amount', 'double', false, 1)
   ('flag', 'boolean', false, 2), ('day', 'date', false, 3), ('note', 'string', false, 4),
   ('pt', 'string', true, 0)) t(name, type, is_partition, position)
 """
+
+
+def table_round_trip(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Overwrite table ``name`` with ``df``, read it back and compare every row.
+
+    Returns one row: ``rows_written, rows_read, missing, extra`` where
+    ``missing`` counts written rows absent from the read-back (with
+    multiplicity) and ``extra`` the reverse; both are 0 for an exact trip.
+    """
+    spark = df.sparkSession
+    overwrite_table(df, name, path)
+    back = spark.table(name).select(*df.columns)
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    both = (df.select(*cols, F.lit(1).alias("_side"))
+            .unionByName(back.select(*cols, F.lit(-1).alias("_side"))))
+    # Per distinct row (nulls compare equal), how often it was written and read.
+    per_row = both.groupBy(*cols).agg(F.count_if(F.col("_side") == 1).alias("_w"),
+                                      F.count_if(F.col("_side") == -1).alias("_r"))
+    return per_row.agg(
+        F.coalesce(F.sum("_w"), F.lit(0)).cast("bigint").alias("rows_written"),
+        F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("rows_read"),
+        F.coalesce(F.sum(F.greatest(F.col("_w") - F.col("_r"), F.lit(0))), F.lit(0))
+        .cast("bigint").alias("missing"),
+        F.coalesce(F.sum(F.greatest(F.col("_r") - F.col("_w"), F.lit(0))), F.lit(0))
+        .cast("bigint").alias("extra"))
+
+
+def warehouse_round_trip_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = scratch_path(spark, "round-trip")
+    return table_round_trip(_rows(spark, tables_dir), _table_name("round_trip", path), path)
+
+
+WAREHOUSE_ROUND_TRIP_SQL = ("SELECT count(*) AS rows_written, count(*) AS rows_read, "
+                            "0::BIGINT AS missing, 0::BIGINT AS extra FROM warehouse_rows")

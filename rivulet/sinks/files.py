@@ -46,3 +46,18 @@ def write_documents(df: DataFrame, target: str, format: str = "json",
     document-store connector given as ``format``, its write concern.
     """
     df.write.format(format).options(**(options or {})).mode(mode).save(target)
+
+
+def preview(df: DataFrame, n: int = 10, checkpoint: str | None = None):
+    """Print up to ``n`` rows; for a stream, start a console sink printing each batch.
+
+    Returns the streaming query for a stream (the caller stops it), else None.
+    """
+    if df.isStreaming:
+        writer = df.writeStream.format("console").option("numRows", str(n)).option(
+            "truncate", "false")
+        if checkpoint:
+            writer = writer.option("checkpointLocation", checkpoint)
+        return writer.start()
+    df.show(n, truncate=False)
+    return None

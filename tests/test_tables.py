@@ -78,3 +78,9 @@ def test_multi_hot_and_sample(spark, sf_small):
     a = rows_of(features.sample_batch(rows, 2000, 3))
     b = rows_of(features.sample_batch(rows, 2000, 3))
     assert len(a) == min(2000, rows.count()) and same_rows(a, b)
+
+
+def test_round_trip_counts(spark, sf_small, odd_dir):
+    for sf in (sf_small, odd_dir):
+        assert_matches(warehouse.warehouse_round_trip_from_tables(spark, sf), sf,
+                       warehouse.WAREHOUSE_ROUND_TRIP_SQL)
