@@ -43,7 +43,8 @@ def parse_libsvm(lines: DataFrame, num_features: int, column: str = "value") ->
     m = F.map_from_entries(F.filter(pairs, lambda p: p["k"].isNotNull()))
     feats = F.transform(F.sequence(F.lit(1), F.lit(num_features)),
                         lambda i: F.coalesce(F.try_element_at(m, i), F.lit(0.0)))
-    return lines.select(F.try_element_at(tokens, F.lit(1)).try_cast("double").alias("label"),
+    from rivulet.operators.partitioning import spread
+    return spread(lines).select(F.try_element_at(tokens, F.lit(1)).try_cast("double").alias("label"),
                         feats.alias("features"))
 
 

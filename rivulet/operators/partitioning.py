@@ -1,0 +1,29 @@
+"""Keeping per-row work spread over the cluster.
+
+A table stored as a few large row groups is read by a few tasks, and every
+row-wise step fused into that scan (regular expressions, tokenizing,
+exploding) then runs in those tasks alone.  :func:`spread` adds a
+round-robin repartition only when the input has fewer partitions than the
+cluster can run at once; a large table already read by thousands of tasks
+is left as it is, so no extra shuffle is paid where it would not help.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def target_parallelism(df: DataFrame) -> int:
+    """Task slots worth filling: the default parallelism or shuffle partition count."""
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(slots, min(shuffle, 4 * slots))
+
+
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin repartition when ``df`` has fewer partitions than ``minimum``."""
+    want = minimum or target_parallelism(df)
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df

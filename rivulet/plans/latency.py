@@ -156,19 +156,21 @@ _BUCKETS = """(VALUES (1, NULL, 0), (2, 0, 300), (3, 300, 500), (4, 500, 800), (
 LATENCY_REPORT_SQL = f"""
 WITH d AS ({LATENCY_DURATIONS_SQL}),
 c AS (SELECT {_BUCKET} AS bucket, count(*) AS n FROM d WHERE valid GROUP BY 1),
-t AS (SELECT count(*) AS total FROM d WHERE valid)
-SELECT b.bucket::INTEGER AS bucket, b.lower_ms::BIGINT AS lower_ms, b.upper_ms::BIGINT AS upper_ms,
-       coalesce(c.n, 0)::BIGINT AS lines, t.total::BIGINT AS total,
-       CASE WHEN t.total > 0 THEN coalesce(c.n, 0) / t.total END AS fraction
-FROM {_BUCKETS} LEFT JOIN c ON b.bucket = c.bucket CROSS JOIN t
+r AS (SELECT b.bucket, b.lower_ms, b.upper_ms, coalesce(c.n, 0) AS n
+      FROM {_BUCKETS} LEFT JOIN c ON b.bucket = c.bucket)
+SELECT bucket::INTEGER AS bucket, lower_ms::BIGINT AS lower_ms, upper_ms::BIGINT AS upper_ms,
+       n::BIGINT AS lines, (sum(n) OVER ())::BIGINT AS total,
+       CASE WHEN sum(n) OVER () > 0 THEN n / sum(n) OVER () END AS fraction
+FROM r
 """
 
 DELAY_HISTOGRAM_BY_FILE_SQL = f"""
 WITH d AS ({LATENCY_DURATIONS_SQL}),
 f AS (SELECT DISTINCT regexp_extract(source_file, '^(.*)/[^/]*$', 1) AS folder FROM d),
+fb AS (SELECT folder, unnest(range(1, 10)) AS bucket FROM f),
 c AS (SELECT regexp_extract(source_file, '^(.*)/[^/]*$', 1) AS folder, {_BUCKET} AS bucket,
              count(*) AS n
       FROM d WHERE valid GROUP BY 1, 2)
-SELECT f.folder, b.bucket::INTEGER AS bucket, coalesce(c.n, 0)::BIGINT AS lines
-FROM f CROSS JOIN {_BUCKETS} LEFT JOIN c ON c.folder = f.folder AND c.bucket = b.bucket
+SELECT fb.folder, fb.bucket::INTEGER AS bucket, coalesce(c.n, 0)::BIGINT AS lines
+FROM fb LEFT JOIN c ON c.folder = fb.folder AND c.bucket = fb.bucket
 """

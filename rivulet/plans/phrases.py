@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import (extract_hour, fold_case, is_url_or_blank, ngrams,
                                     valid_compact_time, words)
+from rivulet.operators.partitioning import spread
 from rivulet.operators.scores import above_threshold, score_profile
 from rivulet.sinks.files import write_delimited
 from rivulet.sources.files import read_delimited
@@ -37,15 +38,20 @@ def clean_queries(log: DataFrame) -> DataFrame:
     Returns ``user, hour, query`` with the query lower-cased and otherwise
     unchanged; repeated rows stay repeated.
     """
-    return (log.where(valid_compact_time("time") & ~is_url_or_blank("query"))
+    return (spread(log).where(valid_compact_time("time") & ~is_url_or_blank("query"))
             .select("user", extract_hour("time").alias("hour"),
                     fold_case("query").alias("query")))
 
 
 def ngram_users(clean: DataFrame, max_n: int = 2) -> DataFrame:
-    """Distinct (n-gram, hour, user) triples of cleaned queries."""
-    grams = F.array_distinct(ngrams(words("query"), max_n))
-    return (clean.select("user", "hour", F.explode(grams).alias("ngram"))
+    """Distinct (n-gram, hour, user) triples of cleaned queries.
+
+    Words are extracted once in a projection; the n-grams are built from
+    that column, so the regular expression runs once per query.
+    """
+    with_words = clean.select("user", "hour", words("query").alias("_words"))
+    grams = F.array_distinct(ngrams("_words", max_n))
+    return (with_words.select("user", "hour", F.explode(grams).alias("ngram"))
             .distinct())
 
 
