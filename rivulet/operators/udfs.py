@@ -37,3 +37,11 @@ def apply_groups(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd
 def convert_records(df: DataFrame, fn: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a record conversion given as a DataFrame transformation."""
     return df.transform(fn)
+
+
+def cast_columns(df: DataFrame, type: str, columns: list[str] | None = None) -> DataFrame:
+    """Cast columns (all by default) to ``type``; text that does not convert gives null."""
+    from pyspark.sql import functions as F
+    chosen = set(columns or df.columns)
+    return df.select(*[F.col(f"`{c}`").try_cast(type).alias(c) if c in chosen else F.col(f"`{c}`")
+                       for c in df.columns])

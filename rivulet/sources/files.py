@@ -11,11 +11,12 @@ from pyspark.sql import types as T
 def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Lines of text files as ``value STRING``.
 
+    Lines end at ``\\n`` only, so a carriage return stays inside its line.
     ``min_partitions`` is a split hint: the reader only repartitions when the
     files yield fewer splits than asked for (a single large unsplittable file),
     never to shrink parallelism.
     """
-    df = spark.read.text(path)
+    df = spark.read.option("lineSep", "\n").text(path)
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:
         df = df.repartition(min_partitions)
     return df
@@ -65,7 +66,7 @@ def read_lines_with_offset(spark: SparkSession, path: str,
 
 def read_text_with_file(spark: SparkSession, path: str) -> DataFrame:
     """Lines with their source file: ``source_file STRING, value STRING``."""
-    return (spark.read.option("recursiveFileLookup", "true").text(path)
+    return (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
             .select(F.input_file_name().alias("source_file"), "value"))
 
 
@@ -105,5 +106,5 @@ def read_result_logs(spark: SparkSession, root: str, layout: str = "both") -> Da
     root = root.rstrip("/")
     globs = {"flat": [f"{root}/*.txt"], "batches": [f"{root}/*/part-*"]}
     paths = globs.get(layout, globs["flat"] + globs["batches"])
-    return (spark.read.text(paths)
+    return (spark.read.option("lineSep", "\n").text(paths)
             .select(F.input_file_name().alias("source_file"), "value"))
