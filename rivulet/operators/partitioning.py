@@ -22,7 +22,13 @@ def target_parallelism(df: DataFrame) -> int:
 
 
 def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Round-robin repartition when ``df`` has fewer partitions than ``minimum``."""
+    """Round-robin repartition when ``df`` has fewer partitions than ``minimum``.
+
+    Streams are returned unchanged: their parallelism follows the source's
+    partitions (topic partitions, files per trigger).
+    """
+    if df.isStreaming:
+        return df
     want = minimum or target_parallelism(df)
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)

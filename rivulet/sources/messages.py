@@ -102,6 +102,16 @@ def read_queue(df: DataFrame, queue: str) -> DataFrame:
     return df.where(F.col("topic") == F.lit(queue))
 
 
+def json_object_text(text: Column) -> Column:
+    """``text`` when it is shaped as one JSON object, else null.
+
+    Spark's JSON parsers stop after the first value, so ``{...}`` followed
+    by stray bytes would otherwise parse; such a value is not an object.
+    """
+    whole = text.rlike("(?s)^[ \\t\\n\\r]*\\{.*\\}[ \\t\\n\\r]*\\z")
+    return F.when(whole, text)
+
+
 def read_shards(df: DataFrame, topic: str, schema: T.StructType,
                 shard: int | None = None) -> DataFrame:
     """Structured JSON records of a topic's shards (all, or one ``shard``).
@@ -112,7 +122,7 @@ def read_shards(df: DataFrame, topic: str, schema: T.StructType,
     cond = F.col("topic") == F.lit(topic)
     if shard is not None:
         cond = cond & (F.col("shard") == F.lit(shard))
-    parsed = F.from_json(decode_utf8("value"), schema, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(json_object_text(decode_utf8("value")), schema, {"mode": "PERMISSIVE"})
     return (df.where(cond).select("shard", "offset", parsed.alias("_r"))
             .select("shard", "offset", *[F.col("_r")[f.name].alias(f.name) for f in schema.fields]))
 
@@ -125,12 +135,9 @@ def read_change_feed(df: DataFrame, topic: str = "db_changes") -> DataFrame:
     from Spark's semi-structured VARIANT type, so every field and value,
     nested ones included, survives the round trip.
     """
-    text = decode_utf8("value")
-    # The parser stops after the first value, so the whole text must also be
-    # shaped as one object: trailing bytes after the closing brace reject it.
-    whole = text.rlike("(?s)^[ \\t\\n\\r]*\\{.*\\}[ \\t\\n\\r]*\\z")
+    text = json_object_text(decode_utf8("value"))
     parsed = (df.where(F.col("topic") == F.lit(topic))
-              .select(F.when(whole, F.try_parse_json(text)).alias("_v")))
+              .select(F.try_parse_json(text).alias("_v")))
     objects = parsed.where(F.col("_v").isNotNull()
                            & F.schema_of_variant("_v").startswith("OBJECT"))
     return objects.select(

@@ -196,3 +196,41 @@ def test_publish_table_rows(spark, sf_small):
     for rows in per_shard.values():
         rows.sort()
         assert [c for _, c in rows] == list(range(len(rows)))
+
+
+def test_device_readings_queue_counts_and_projection(spark, odd_dir):
+    import json
+    ms = _msgs(odd_dir)
+    exp = []
+    for m in ms:
+        if m["topic"] != "device_feed":
+            continue
+        rec = None
+        if m["value"] is not None:
+            try:
+                rec = json.loads(_text(m["value"]))
+            except ValueError:
+                rec = None
+        if not isinstance(rec, dict):
+            rec = {}
+        reading = rec.get("reading")
+        exp.append((m["shard"], m["offset"], rec.get("device_id"), rec.get("metric"),
+                    None if reading is None else float(reading)))
+    got = rows_of(messages.device_readings_from_tables(spark, odd_dir))
+    assert same_rows(got, exp)
+
+    words = collections.Counter()
+    for m in ms:
+        if m["topic"] == "task_queue":
+            for w in _space_tokens(_text(m["value"])):
+                words[(_sec(m["event_time"]), w)] += 1
+    got = rows_of(messages.queue_word_counts_from_tables(spark, odd_dir))
+    assert same_rows(got, [(k[0], k[1], v) for k, v in words.items()])
+
+    proj = []
+    for m in ms:
+        if m["topic"] == "weblogs":
+            t = _text(m["value"])
+            proj.append((t, None if t is None else len(t.encode("utf-16-le")) // 2))
+    got = rows_of(messages.continuous_projection_from_tables(spark, odd_dir))
+    assert same_rows(got, proj)

@@ -102,3 +102,15 @@ def test_offsets_across_splits(spark, tmp_dir):
         expected.append((pos, line))
         pos += len(line) + 1
     assert got == expected
+
+
+def test_word_count_on_a_stream(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "in")
+    spark.createDataFrame([("a b a",), ("a c",)], "value string").write.text(src)
+    stream = spark.readStream.schema("value string").text(src)
+    counts = wordcount.word_count(stream, "space")
+    q = (counts.writeStream.outputMode("complete").format("memory").queryName("wc_stream_test")
+         .option("checkpointLocation", os.path.join(tmp_dir, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = {r["word"]: r["count"] for r in spark.sql("SELECT * FROM wc_stream_test").collect()}
+    assert got == {"a": 3, "b": 1, "c": 1}
