@@ -48,9 +48,26 @@ def parse_libsvm(lines: DataFrame, num_features: int, column: str = "value") ->
                         feats.alias("features"))
 
 
-def train_test_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> list[DataFrame]:
-    """Random split; each row goes to exactly one part, reproducible for a seed."""
-    return df.randomSplit(list(weights), seed)
+def train_test_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42,
+                     key: list[str] | None = None) -> list[DataFrame]:
+    """Random split; each row goes to exactly one part, reproducible for a seed.
+
+    Without ``key`` this is ``randomSplit`` (reproducible for a fixed input
+    partitioning).  With ``key`` each row's part follows a seeded hash of its
+    key columns, so the split is the same however the input is partitioned.
+    """
+    if not key:
+        return df.randomSplit(list(weights), seed)
+    total = float(sum(weights))
+    u = (F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in key]), F.lit(1 << 30))
+         / F.lit(float(1 << 30)))
+    parts, low = [], 0.0
+    for w in weights:
+        high = low + w / total
+        cond = (u >= F.lit(low)) & (u < F.lit(high)) if high < 1.0 else (u >= F.lit(low))
+        parts.append(df.where(cond))
+        low = high
+    return parts
 
 
 def dot(features: str, weights) -> Column:

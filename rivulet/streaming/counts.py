@@ -188,3 +188,34 @@ def word_count_and_latest(sdf: DataFrame, topic: str, root: str, checkpoint: str
     parts = read_batches(sdf.sparkSession, root, "word STRING, count BIGINT, latest_ms BIGINT")
     return parts.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"),
                                      F.max("latest_ms").alias("latest_ms"))
+
+
+def batch_counts(sdf: DataFrame, keys: Callable[[DataFrame], DataFrame], root: str,
+                 checkpoint: str, trigger: str | None = None) -> None:
+    """Counts that start afresh for every micro-batch (processing-time batches).
+
+    Each batch writes ``<keys>, count`` into its own folder; the ``batch``
+    column of :func:`rivulet.sinks.batches.read_batches` tells the batches
+    apart.  Batches without input write nothing.
+    """
+    per_second_counts(sdf, keys, root, checkpoint, trigger)
+
+
+def batch_word_counts(sdf: DataFrame, topic: str, root: str, checkpoint: str,
+                      trigger: str | None = None, mode: str = "space") -> DataFrame:
+    """Word counts per micro-batch: ``batch, word, count``."""
+    def keys(batch: DataFrame) -> DataFrame:
+        return batch.select(F.explode(tokenize("text", mode)).alias("word"))
+    batch_counts(topic_text(sdf, topic), keys, root, checkpoint, trigger)
+    return read_batches(sdf.sparkSession, root, "word STRING, count BIGINT").select(
+        "batch", "word", "count")
+
+
+def batch_record_counts(sdf: DataFrame, root: str, checkpoint: str,
+                        trigger: str | None = None) -> DataFrame:
+    """Messages per micro-batch and topic: ``batch, topic, records``."""
+    def keys(batch: DataFrame) -> DataFrame:
+        return batch.select("topic")
+    batch_counts(sdf, keys, root, checkpoint, trigger)
+    return read_batches(sdf.sparkSession, root, "topic STRING, count BIGINT").select(
+        "batch", "topic", F.col("count").alias("records"))

@@ -71,3 +71,54 @@ def test_sliding_count_windows_stream_across_batches(spark):
     assert rows == [(1, "m1", 1), (1, "m2", 1),
                     (2, "m1", 1), (2, "m2", 1), (2, "m3", 1), (2, "m4", 1),
                     (3, "m3", 1), (3, "m4", 1), (3, "m5", 1), (3, "m6", 1)]
+
+
+def test_batch_counts_reset_per_micro_batch(spark):
+    from rivulet.sources.messages import read_envelope_stream
+    from rivulet.streaming.counts import batch_record_counts, batch_word_counts
+    base = scratch_path(spark, "edge-batches")
+    t0 = datetime.datetime(2026, 2, 2)
+    for i, text in enumerate([b"a b a", b"a c"]):
+        spark.createDataFrame([("weblogs", 0, i, "1", "info", text, t0)], ENVELOPE_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{base}/inbox")
+    sdf = read_envelope_stream(spark, f"{base}/inbox", max_files_per_trigger=1)
+    words = batch_word_counts(sdf, "weblogs", f"{base}/w", f"{base}/wc")
+    per_batch = {}
+    for r in words.collect():
+        per_batch.setdefault(r["batch"], {})[r["word"]] = r["count"]
+    assert sorted(sorted(d.items()) for d in per_batch.values()) == [
+        [("a", 1), ("c", 1)], [("a", 2), ("b", 1)]]
+    sdf = read_envelope_stream(spark, f"{base}/inbox", max_files_per_trigger=1)
+    recs = batch_record_counts(sdf, f"{base}/r", f"{base}/rc")
+    assert sorted(r["records"] for r in recs.collect()) == [1, 1]
+
+
+def test_key_split_is_partition_independent(spark):
+    from rivulet.models.linear import train_test_split
+    df = spark.range(2000).withColumnRenamed("id", "k")
+    a = [sorted(r[0] for r in p.collect()) for p in train_test_split(df.repartition(3), key=["k"])]
+    b = [sorted(r[0] for r in p.collect()) for p in train_test_split(df.repartition(7), key=["k"])]
+    assert a == b and len(a[0]) + len(a[1]) == 2000 and 300 < len(a[1]) < 500
+
+
+def test_custom_partition_writer(spark, tmp_dir):
+    from rivulet.sinks.stores import write_with
+
+    class FileWriter:
+        # Writes each batch of rows to its own file, as a connection-per-partition client would.
+        def __init__(self, root, pid):
+            self.path, self.n = os.path.join(root, f"p{pid}"), 0
+
+        def write(self, rows):
+            with open(self.path, "a") as f:
+                f.write("".join(f"{r['id']}\n" for r in rows))
+
+        def close(self):
+            pass
+    root = tmp_dir
+    write_with(spark.range(250).repartition(3), lambda pid: FileWriter(root, pid), batch_size=100)
+    ids = []
+    for name in os.listdir(root):
+        with open(os.path.join(root, name)) as f:
+            ids += [int(x) for x in f.read().split()]
+    assert sorted(ids) == list(range(250))
