@@ -16,17 +16,18 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder configured for this session.
 
-    Reads ``spark.checkpoint.dir`` and falls back to the folder set with
-    ``SparkContext.setCheckpointDir``.  Raises when neither is set, because
-    a machine-local default would not survive the loss of an executor.
+    Reads ``spark.checkpoint.dir``, then the folder set with
+    ``SparkContext.setCheckpointDir``.  When neither is set it uses
+    ``_checkpoints`` under the session's warehouse folder (``spark.sql.
+    warehouse.dir``, which clusters keep on shared storage) and registers it
+    as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors (or call SparkContext.setCheckpointDir)")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
