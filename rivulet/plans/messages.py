@@ -15,11 +15,15 @@ from pyspark.sql import types as T
 from rivulet.functions.text import decode_utf8, text_length
 from rivulet.operators.counts import length_profile
 from rivulet.operators.windows import dense_index
+from rivulet.plans.latency import latency_report
+from rivulet.sources.files import read_result_logs
 from rivulet.sources.messages import (ENVELOPE_COLUMNS, decode_payload, from_offsets,
                                       read_change_feed, read_envelope_stream,
                                       read_keyed_lists, read_queue, read_shards, subscribe,
                                       union_all)
+from rivulet.sinks.batches import read_batches, write_batch
 from rivulet.streaming import count_windows, counts, relay
+from rivulet.streaming.runner import foreach_batch, run_stream
 from rivulet.workspace import scratch_path
 
 MESSAGE_FILE = "message_log.parquet"
@@ -105,22 +109,29 @@ def queue_word_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return counts.per_second_word_counts(queue, "task_queue", out, ckpt)
 
 
-def device_readings_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _paths(spark, "device-readings")
-    rows = read_shards(_stream(spark, tables_dir), "device_feed", DEVICE_SCHEMA).drop("unit")
+def device_readings(sdf: DataFrame, root: str, checkpoint: str, shard: int | None = None,
+                    trigger: str | None = None) -> DataFrame:
+    """Device readings from the ``device_feed`` shards, with per-batch record counts.
+
+    Each micro-batch writes its rows to ``root/rows`` and its record count to
+    ``root/records`` (both replay-safe batch folders).  Returns the rows.
+    """
+    rows = read_shards(sdf, "device_feed", DEVICE_SCHEMA, shard).drop("unit")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        from rivulet.sinks.batches import write_batch
-        write_batch(batch, f"{out}/rows", batch_id)
-        write_batch(batch.agg(F.count(F.lit(1)).alias("records")), f"{out}/records", batch_id)
-    from rivulet.streaming.runner import foreach_batch, run_stream
-    run_stream(foreach_batch(rows, write), ckpt)
-    from rivulet.sinks.batches import read_batches
-    return read_batches(spark, f"{out}/rows",
+        write_batch(batch, f"{root}/rows", batch_id)
+        write_batch(batch.agg(F.count(F.lit(1)).alias("records")), f"{root}/records", batch_id)
+    run_stream(foreach_batch(rows, write), checkpoint, trigger)
+    return read_batches(sdf.sparkSession, f"{root}/rows",
                         "shard INT, offset BIGINT, device_id STRING, metric STRING, "
                         "reading DOUBLE").drop("batch")
 
 
+def device_readings_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _paths(spark, "device-readings")
+    return device_readings(_stream(spark, tables_dir), out, ckpt)
+
+
 def render_change_feed_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _paths(spark, "change-feed")
     return relay.run_to_files(spark, read_change_feed(_stream(spark, tables_dir)), out, ckpt)
@@ -222,8 +233,6 @@ def relay_stamps_to_topic_from_tables(spark: SparkSession, tables_dir: str) -> D
 
 def stamp_and_report_latency_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stamp weblogs messages, write per-batch folders, then report the delay histogram."""
-    from rivulet.plans.latency import latency_report
-    from rivulet.sources.files import read_result_logs
     out, ckpt = _paths(spark, "stamp-report")
     relay.write_batch_dirs(relay.stamp_lines(_stream(spark, tables_dir), "weblogs"), out, ckpt)
     return latency_report(read_result_logs(spark, out, "batches"))

@@ -115,7 +115,7 @@ def test_housing(spark, sf_mid, odd_dir):
 
 
 def test_rating_regressor_beats_mean(spark, sf_mid):
-    from rivulet.plans.features import _inputs, rating_features
-    rows, _, vocab = rating_features(*_inputs(spark, sf_mid))
+    from rivulet.plans.features import load_inputs, rating_features
+    rows, _, vocab = rating_features(*load_inputs(spark, sf_mid))
     _, tr, te, rmse, baseline = regression.rating_regressor_one_hot(rows, vocab.count())
     assert tr > 0 and te > 0 and rmse < baseline
