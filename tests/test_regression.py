@@ -82,6 +82,9 @@ def test_split_train_and_error(spark, sf_mid):
     assert tr + te == n and abs(te - 0.2 * n) <= 4 * (0.16 * n) ** 0.5 + 1
     (tr, te, mse, rmse), = rows_of(regression.train_linear_regression_from_tables(spark, sf_mid))
     assert tr + te == n and rmse <= 3.5 and abs(rmse ** 2 - mse) < 1e-9
+    samples = regression.read_libsvm_from_tables(spark, sf_mid).repartition(8).persist()
+    _, test = regression.train_test_split(samples, (0.8, 0.2), regression.SPLIT_SEED)
+    assert rmse < float(np.std([r[0] for r in test.select("label").collect()]))
     (rows, mse, rmse), = rows_of(regression.regression_error_from_tables(spark, sf_mid))
     assert rows == n and abs(rmse ** 2 - mse) < 1e-9
 
