@@ -17,10 +17,9 @@ from rivulet.operators.counts import length_profile
 from rivulet.operators.windows import dense_index
 from rivulet.plans.latency import latency_report
 from rivulet.sources.files import read_result_logs
-from rivulet.sources.messages import (ENVELOPE_COLUMNS, decode_payload, from_offsets,
-                                      read_change_feed, read_envelope_stream,
-                                      read_keyed_lists, read_queue, read_shards, subscribe,
-                                      union_all)
+from rivulet.sources.messages import (ENVELOPE_COLUMNS, decode_payload, read_change_feed,
+                                      read_envelope_stream, read_keyed_lists, read_log_stream,
+                                      read_queue, read_shards, subscribe, union_all)
 from rivulet.sinks.batches import read_batches, write_batch
 from rivulet.streaming import count_windows, counts, relay
 from rivulet.streaming.runner import foreach_batch, run_stream
@@ -160,9 +159,9 @@ LOG_START_OFFSETS = {0: 100, 1: 0, 2: 250}
 
 def log_stream_from_offsets_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _paths(spark, "log-offsets")
-    s = _stream(spark, tables_dir).where(F.col("topic") == F.lit("weblogs"))
-    sel = from_offsets(s, LOG_START_OFFSETS).select(
-        "shard", "offset", decode_utf8("value").alias("text"))
+    s = read_log_stream(spark, tables_dir, "weblogs", LOG_START_OFFSETS, max_per_trigger=1,
+                        file_glob=MESSAGE_FILE)
+    sel = s.select("shard", "offset", decode_utf8("value").alias("text"))
     return relay.run_to_files(spark, sel, out, ckpt)
 
 

@@ -68,15 +68,37 @@ def read_topic(spark: SparkSession, brokers: str, topics: str | Sequence[str],
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    raw = reader.load()
+    return kafka_to_envelope(reader.load())
+
+
+def kafka_to_envelope(raw: DataFrame) -> DataFrame:
+    """Map Kafka source rows to the envelope.
+
+    Kafka's ``partition`` becomes ``shard``, the record ``timestamp`` becomes
+    ``event_time``, the key bytes become text, and the value of a header
+    named ``tag`` (if any) becomes ``tag``.
+    """
     tag = F.filter("headers", lambda h: h["key"] == F.lit("tag"))
     return raw.select(
         "topic", F.col("partition").alias("shard"), "offset",
-        F.col("key").cast("string").alias("key"),
-        F.try_element_at(tag, F.lit(1))["value"].cast("string").alias("tag"),
+        make_text(F.col("key")).alias("key"),
+        make_text(F.try_element_at(tag, F.lit(1))["value"]).alias("tag"),
         "value", F.col("timestamp").alias("event_time"))
 
 
+def make_text(c: Column) -> Column:
+    """Bytes to text with invalid UTF-8 repaired (null stays null)."""
+    return F.make_valid_utf8(c.cast("string"))
+
+
+def envelope_to_kafka(df: DataFrame) -> DataFrame:
+    """Envelope rows as Kafka sink rows: ``topic, key, value, partition, headers``."""
+    headers = F.when(F.col("tag").isNull(), F.array().cast("array<struct<key:string,value:binary>>")) \
+        .otherwise(F.array(F.struct(F.lit("tag").alias("key"), F.col("tag").cast("binary").alias("value"))))
+    return df.select("topic", F.col("key").cast("binary").alias("key"), "value",
+                     F.col("shard").alias("partition"), headers.alias("headers"))
+
+
 def decode_payload(df: DataFrame, text: str = "text") -> DataFrame:
     """Envelope with the body decoded as UTF-8 into ``text`` (U+FFFD for bad bytes)."""
     return df.select("topic", "shard", "offset", "key", "tag", "event_time",
@@ -176,3 +198,22 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 def unpack_entries(c: Column | str) -> Column:
     """Entries of a map column as an array of ``key, value`` structs."""
     return F.map_entries(F.col(c) if isinstance(c, str) else c)
+
+
+def read_log_stream(spark: SparkSession, source: str, topic: str, start: Mapping[int, int] | None = None,
+                    max_per_trigger: int | None = None, brokers: str | None = None,
+                    file_glob: str | None = None) -> DataFrame:
+    """A log stream from per-shard starting offsets, with a cap per trigger.
+
+    With ``brokers`` the source is the Kafka topic ``topic`` and the cap
+    counts records (``maxOffsetsPerTrigger``); otherwise ``source`` is a
+    folder of envelope files and the cap counts files.  Messages before each
+    shard's start offset are dropped.  One checkpoint per consumer group
+    (per writer) records what was consumed.
+    """
+    if brokers:
+        sdf = read_topic(spark, brokers, [topic], "earliest",
+                         max_offsets_per_trigger=max_per_trigger)
+    else:
+        sdf = read_envelope_stream(spark, source, file_glob, max_per_trigger)
+    return from_offsets(sdf.where(F.col("topic") == F.lit(topic)), start or {})

@@ -219,3 +219,10 @@ def batch_record_counts(sdf: DataFrame, root: str, checkpoint: str,
     batch_counts(sdf, keys, root, checkpoint, trigger)
     return read_batches(sdf.sparkSession, root, "topic STRING, count BIGINT").select(
         "batch", "topic", F.col("count").alias("records"))
+
+
+def batch_latest_by_word(spark: SparkSession, root: str) -> DataFrame:
+    """Per micro-batch and word, the count and latest event time written by
+    :func:`word_count_and_latest`: ``batch, word, count, latest_ms``."""
+    return read_batches(spark, root, "word STRING, count BIGINT, latest_ms BIGINT").select(
+        "batch", "word", "count", "latest_ms")

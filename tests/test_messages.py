@@ -234,3 +234,25 @@ def test_device_readings_queue_counts_and_projection(spark, odd_dir):
             proj.append((t, None if t is None else len(t.encode("utf-16-le")) // 2))
     got = rows_of(messages.continuous_projection_from_tables(spark, odd_dir))
     assert same_rows(got, proj)
+
+
+def test_kafka_rows_map_to_the_envelope(spark):
+    from rivulet.sources.messages import ENVELOPE_COLUMNS, envelope_to_kafka, kafka_to_envelope
+    # Made-up records shaped like Spark's Kafka source rows.
+    schema = ("key binary, value binary, topic string, partition int, offset bigint, "
+              "timestamp timestamp, timestampType int, "
+              "headers array<struct<key:string,value:binary>>")
+    t = datetime.datetime(2026, 2, 2, 1, 2, 3)
+    raw = spark.createDataFrame([
+        (bytearray(b"1769990000000"), bytearray(b"a b"), "weblogs", 3, 7, t, 0,
+         [("tag", bytearray(b"warn")), ("other", bytearray(b"x"))]),
+        (None, None, "task_queue", 0, 1, t, 0, []),
+    ], schema)
+    env = kafka_to_envelope(raw)
+    assert env.columns == ENVELOPE_COLUMNS
+    rows = [tuple(r) for r in env.collect()]
+    assert rows == [("weblogs", 3, 7, "1769990000000", "warn", bytearray(b"a b"), t),
+                    ("task_queue", 0, 1, None, None, None, t)]
+    back = envelope_to_kafka(env).collect()
+    assert back[0]["partition"] == 3 and back[0]["headers"][0]["value"] == bytearray(b"warn")
+    assert back[1]["headers"] == []
