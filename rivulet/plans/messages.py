@@ -83,7 +83,7 @@ def publish_table_rows_from_tables(spark: SparkSession, tables_dir: str) -> Data
     rows = load(spark, tables_dir, "warehouse_rows")
     messages = publish_rows(rows, "id", "warehouse", "row", 4)
     path = scratch_path(spark, "published")
-    messages.write.mode("overwrite").parquet(path)
+    messages.write.parquet(path)
     return spark.read.parquet(path)
 
 

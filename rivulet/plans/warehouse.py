@@ -38,7 +38,7 @@ def row_to_long_array(df: DataFrame, name: str = "values") -> DataFrame:
 
 def save_partitioned(df: DataFrame, name: str, path: str, partition_col: str = "pt") -> None:
     """Save ``df`` as a table partitioned by ``partition_col`` at ``path``."""
-    (df.write.mode("overwrite").partitionBy(partition_col).format("parquet")
+    (df.write.partitionBy(partition_col).format("parquet")
      .option("path", path).saveAsTable(name))
 
 

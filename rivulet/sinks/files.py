@@ -23,15 +23,21 @@ def tuple_line(df: DataFrame, columns: list[str] | None = None) -> Column:
 
 
 def write_text(df: DataFrame, path: str, style: str = "tuple", sep: str = ",",
-               mode: str = "overwrite") -> None:
-    """Write each row as one line of text: ``(a,b)`` (tuple) or ``a<sep>b``."""
+               mode: str = "errorifexists") -> None:
+    """Write each row as one line of text: ``(a,b)`` (tuple) or ``a<sep>b``.
+
+    By default an existing output folder is an error, never replaced.
+    """
     line = tuple_line(df) if style == "tuple" else delimited_line(df, sep)
     df.select(line.alias("value")).write.mode(mode).text(path)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite",
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists",
                     max_records_per_file: int | None = None) -> None:
-    """Write rows as delimited text with no quoting; nulls become empty fields."""
+    """Write rows as delimited text with no quoting; nulls become empty fields.
+
+    By default an existing output folder is an error, never replaced.
+    """
     writer = df.select(delimited_line(df, sep).alias("value")).write.mode(mode)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))

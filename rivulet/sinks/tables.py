@@ -24,7 +24,7 @@ def overwrite_table(df: DataFrame, name: str, path: str | None = None,
     if table_exists(spark, name):
         df.write.insertInto(name, overwrite=True)
     else:
-        writer = df.write.format(format).mode("overwrite")
+        writer = df.write.format(format).mode("errorifexists")
         if path:
             writer = writer.option("path", path)
         writer.saveAsTable(name)

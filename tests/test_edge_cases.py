@@ -35,6 +35,7 @@ def test_raters_count_repeats_not_nulls(spark):
 def test_lengths_and_byte_repair(spark):
     df = spark.createDataFrame([("a😀",)], "t string")
     assert df.select(text_length("t"), text_length("t", "codepoints")).first() == (3, 2)
+    # Deliberately broken UTF-8, made up for the test.
     raw = spark.createDataFrame([(bytearray(b"a\xff"),), (bytearray(b"\xff\xfe"),), (None,),
                                  (bytearray(b""),)], "v binary")
     assert [r[0] for r in raw.select(decode_utf8("v")).collect()] == ["a�", "��",
