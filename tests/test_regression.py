@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 
-from rivulet.models.linear import fit_linear_gd, parse_libsvm
+from rivulet.models.linear import fit_linear_gd
 from rivulet.plans import regression
 from tests.oracle import rows_of
 
