@@ -78,6 +78,17 @@ def ngram_hour_scores(log: DataFrame, max_n: int = 2) -> DataFrame:
     return scored.select("ngram", "hour", "count", "mean", "score")
 
 
+def hourly_query_volume(log: DataFrame) -> DataFrame:
+    """Cleaned queries and distinct users per hour of day: ``hour, queries, users``.
+
+    The distinct count is planned in two aggregation phases keyed first on
+    (hour, user), so a user issuing a large share of all queries is combined
+    map-side before any shuffle.
+    """
+    return (clean_queries(log).groupBy("hour")
+            .agg(F.count(F.lit(1)).alias("queries"), F.count_distinct("user").alias("users")))
+
+
 def phrase_popularity(log: DataFrame, threshold: float = 2.0, max_n: int = 2) -> DataFrame:
     """Hours in which an n-gram's distinct-user count scores strictly above ``threshold``.
 
@@ -178,6 +189,10 @@ def ngram_hour_scores_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return ngram_hour_scores(_log(spark, tables_dir))
 
 
+def hourly_query_volume_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hourly_query_volume(_log(spark, tables_dir))
+
+
 CLEAN_QUERIES_SQL = r"""
 SELECT "user", substr("time", 7, 2) AS hour, lower(query) AS query
 FROM query_log
@@ -196,3 +211,7 @@ def phrase_popularity_sql_from_tables(spark: SparkSession, tables_dir: str) -> D
     view = f"query_log_{uuid.uuid4().hex[:8]}"
     _log(spark, tables_dir).createOrReplaceTempView(view)
     return phrase_popularity_sql(spark, view, 2.0)
+
+
+HOURLY_QUERY_VOLUME_SQL = "SELECT hour, count(*) AS queries, count(DISTINCT \"user\") AS users FROM (" + \
+    CLEAN_QUERIES_SQL + ") GROUP BY hour"
