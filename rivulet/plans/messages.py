@@ -17,7 +17,7 @@ from rivulet.operators.counts import length_profile
 from rivulet.operators.windows import dense_index
 from rivulet.plans.latency import latency_report
 from rivulet.sources.files import read_result_logs
-from rivulet.sources.messages import (ENVELOPE_COLUMNS, decode_payload, read_change_feed,
+from rivulet.sources.messages import (ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, decode_payload, read_change_feed,
                                       read_envelope_stream, read_keyed_lists, read_log_stream,
                                       read_queue, read_shards, subscribe, union_all)
 from rivulet.sinks.batches import read_batches, write_batch
@@ -78,13 +78,23 @@ def message_length_profile_from_tables(spark: SparkSession, tables_dir: str) ->
     return length_profile(msgs, text_length(decode_utf8("value")), "messages")
 
 
+def to_envelopes(messages: DataFrame, event_time=None) -> DataFrame:
+    """Published messages in the envelope layout; the per-shard counter is the offset."""
+    counter = F.split(F.col("key"), "-", 2).getItem(1).cast("bigint")
+    when = event_time if event_time is not None else F.current_timestamp()
+    return messages.select("topic", "shard", counter.alias("offset"), "key", "tag",
+                           F.col("body").alias("value"), when.alias("event_time"))
+
+
 def publish_table_rows_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish warehouse rows as envelope files, then read the messages back."""
     from rivulet.tables import load
     rows = load(spark, tables_dir, "warehouse_rows")
-    messages = publish_rows(rows, "id", "warehouse", "row", 4)
     path = scratch_path(spark, "published")
-    messages.write.parquet(path)
-    return spark.read.parquet(path)
+    to_envelopes(publish_rows(rows, "id", "warehouse", "row", 4)).write.parquet(path)
+    sent = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+    body_id = F.get_json_object(F.col("value").cast("string"), "$.id").cast("bigint")
+    return sent.select("topic", "tag", "shard", "key", body_id.alias("id"), F.col("value").alias("body"))
 
 
 def count_window_word_counts_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,3 +70,21 @@ def test_train_job_from_libsvm_files(spark, sf_mid, tmp_dir):
 def test_cast_columns(spark):
     df = spark.createDataFrame([("1.5", "x"), ("NA", "2")], "a string, b string")
     assert [tuple(r) for r in cast_columns(df, "double").collect()] == [(1.5, None), (None, 2.0)]
+
+
+def test_script_job_and_pattern_file_order(spark, sf_small, tmp_dir):
+    src = os.path.join(tmp_dir, "text")
+    spark.read.parquet(os.path.join(sf_small, "corpus_lines.parquet")).select("value") \
+        .write.option("lineSep", "\n").text(src)
+    out = os.path.join(tmp_dir, "mr")
+    counts = wordcount.run_script_map_reduce(spark, src, out, num_reducers=3)
+    assert same_rows([tuple(r) for r in counts.collect()],
+                     duck(sf_small, wordcount.SCRIPT_MAP_REDUCE_WORD_COUNT_SQL))
+    # Order matters: "ab" first removes "ab"; "a" first leaves "b".
+    pats = os.path.join(tmp_dir, "order.txt")
+    with open(pats, "w") as f:
+        f.write("ab\na\n")
+    lines = os.path.join(tmp_dir, "one")
+    spark.createDataFrame([("xab",)], "value string").write.text(lines)
+    got, _ = wordcount.run_word_count_skip_patterns(spark, lines, os.path.join(tmp_dir, "o"), pats)
+    assert [tuple(r) for r in got.collect()] == [("x", 1)]
