@@ -256,3 +256,32 @@ def test_kafka_rows_map_to_the_envelope(spark):
     back = envelope_to_kafka(env).collect()
     assert back[0]["partition"] == 3 and back[0]["headers"][0]["value"] == bytearray(b"warn")
     assert back[1]["headers"] == []
+
+
+def test_projection_under_a_continuous_trigger(spark, tmp_dir):
+    import time
+
+    from pyspark.sql import functions as F
+
+    from rivulet.streaming.relay import start_continuous_projection
+    # Rate-source rows turned into made-up weblogs envelopes.
+    rate = spark.readStream.format("rate").option("rowsPerSecond", "20").load()
+    sdf = rate.select(F.lit("weblogs").alias("topic"), F.lit(0).alias("shard"),
+                      F.col("value").alias("offset"), F.lit(None).cast("string").alias("key"),
+                      F.lit("info").alias("tag"),
+                      F.concat(F.lit("msg 😀 "), F.col("value").cast("string")).cast("binary")
+                      .alias("value"),
+                      F.col("timestamp").alias("event_time"))
+    q = start_continuous_projection(sdf, "weblogs", os.path.join(tmp_dir, "ck"), sink="memory",
+                                    options={"queryName": "continuous_projection_test"})
+    try:
+        deadline = time.time() + 60
+        rows = []
+        while time.time() < deadline and len(rows) < 5:
+            time.sleep(1)
+            rows = spark.sql("SELECT * FROM continuous_projection_test").collect()
+    finally:
+        q.stop()
+    assert len(rows) >= 5
+    for value, length in rows:
+        assert value.startswith("msg 😀 ") and length == len(value.encode("utf-16-le")) // 2
