@@ -123,3 +123,16 @@ def test_custom_partition_writer(spark, tmp_dir):
         with open(os.path.join(root, name)) as f:
             ids += [int(x) for x in f.read().split()]
     assert sorted(ids) == list(range(250))
+
+
+def test_newest_versions_per_cell(spark):
+    from rivulet.operators.windows import latest_versions, latest_versions_n
+    puts = [("k", "cf", "q", v, v * 10) for v in range(1, 200)] + \
+        [("k", "cf", "q", 199, None), ("k", "cf", "q", 199, 5), ("j", "cf", "q", 1, None)]
+    df = spark.createDataFrame(puts, "row_key string, family string, qualifier string, "
+                                     "version bigint, value bigint")
+    one = sorted(tuple(r) for r in latest_versions(df, ["row_key", "family", "qualifier"]).collect())
+    assert one == [("j", "cf", "q", 1, None), ("k", "cf", "q", 199, 1990)]
+    top = latest_versions_n(df, ["row_key", "family", "qualifier"], 3)
+    got = sorted((r["row_key"], r["version"]) for r in top.collect())
+    assert got == [("j", 1), ("k", 199), ("k", 199), ("k", 199)]
