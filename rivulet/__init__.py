@@ -13,6 +13,7 @@ The package is organised by role:
 * ``plans``     – end-to-end batch jobs composed from the above.
 * ``streaming`` – Structured Streaming jobs over the message envelope.
 * ``models``    – regression training and scoring on DataFrames.
+* ``cli``       – ``spark-submit`` entry points for the file-based jobs.
 """
 
 __version__ = "0.1.0"
