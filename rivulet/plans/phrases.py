@@ -115,10 +115,14 @@ def run_phrase_popularity(spark: SparkSession, input_path: str, results_path: st
 
 
 # DuckDB statement of the same computation, used as a test oracle over a
-# view named query_log.
+# view named query_log.  DuckDB's lower() lacks the Unicode final-sigma rule
+# (a capital sigma ending a word lower-cases to the final form), so the
+# statements apply it before lowering.
+LOWER_QUERY = r"lower(regexp_replace(query, '(\p{L})Σ([^\p{L}]|$)', '\1ς\2', 'g'))"
+
 NGRAM_HOUR_COUNTS_SQL = r"""
 WITH clean AS (
-  SELECT "user", substr("time", 7, 2) AS hour, lower(query) AS query
+  SELECT "user", substr("time", 7, 2) AS hour, """ + LOWER_QUERY + r""" AS query
   FROM query_log
   WHERE regexp_full_match("time", '[0-9]{12}') AND substr("time", 7, 2) <= '23'
     AND query IS NOT NULL
@@ -194,7 +198,7 @@ def hourly_query_volume_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 
 CLEAN_QUERIES_SQL = r"""
-SELECT "user", substr("time", 7, 2) AS hour, lower(query) AS query
+SELECT "user", substr("time", 7, 2) AS hour, """ + LOWER_QUERY + r""" AS query
 FROM query_log
 WHERE regexp_full_match("time", '[0-9]{12}') AND substr("time", 7, 2) <= '23'
   AND query IS NOT NULL

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -44,13 +45,13 @@ def rows_of(df) -> list[tuple]:
 
 
 def same_rows(left: list[tuple], right: list[tuple]) -> bool:
-    a = sorted((tuple(_norm(v) for v in r) for r in left), key=repr)
-    b = sorted((tuple(_norm(v) for v in r) for r in right), key=repr)
+    a = Counter(repr(tuple(_norm(v) for v in r)) for r in left)
+    b = Counter(repr(tuple(_norm(v) for v in r)) for r in right)
     if a == b:
         return True
-    missing = [r for r in b if r not in a][:5]
-    extra = [r for r in a if r not in b][:5]
-    print("rows", len(a), len(b), "missing", missing, "extra", extra)
+    missing = list((b - a).elements())[:5]
+    extra = list((a - b).elements())[:5]
+    print("rows", sum(a.values()), sum(b.values()), "missing", missing, "extra", extra)
     return False
 
 

@@ -136,3 +136,10 @@ def test_newest_versions_per_cell(spark):
     top = latest_versions_n(df, ["row_key", "family", "qualifier"], 3)
     got = sorted((r["row_key"], r["version"]) for r in top.collect())
     assert got == [("j", 1), ("k", 199), ("k", 199), ("k", 199)]
+
+
+def test_case_folding_uses_the_final_sigma_rule(spark):
+    from rivulet.functions.text import fold_case
+    df = spark.createDataFrame([("ΓΞΔΣ SILQUTOR",), ("ΣΑ",), ("İ",)], "q string")
+    got = [r[0] for r in df.select(fold_case("q")).collect()]
+    assert got == ["γξδς silqutor", "σα", "i̇"]
