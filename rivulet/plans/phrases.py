@@ -213,7 +213,7 @@ def phrase_popularity_sql_from_tables(spark: SparkSession, tables_dir: str) -> D
 
     from rivulet.functions.sql import phrase_popularity_sql
     view = f"query_log_{uuid.uuid4().hex[:8]}"
-    _log(spark, tables_dir).createOrReplaceTempView(view)
+    spread(_log(spark, tables_dir)).createOrReplaceTempView(view)
     return phrase_popularity_sql(spark, view, 2.0)
 
 
