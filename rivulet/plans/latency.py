@@ -8,11 +8,11 @@ lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.stamps import duration_fields
-from rivulet.operators.counts import bucket_index, histogram
+from rivulet.operators.counts import bucket_index, histogram, observed_value
 from rivulet.sources.files import read_result_logs
 
 # Inner bucket edges of the delay histogram, in milliseconds.
@@ -87,11 +87,13 @@ def run_latency_report(spark: SparkSession, settings_path: str) -> dict:
     flag = s.get("from.spark.streaming")
     layout = "both" if flag is None else ("batches" if flag.lower() == "true" else "flat")
     lines = read_result_logs(spark, root, layout)
-    parsed = latency_durations(lines).cache()
-    good, bad = split_malformed(parsed)
+    # Malformed lines are counted as a side result of the same pass.
+    obs = Observation("malformed")
+    parsed = latency_durations(lines).observe(
+        obs, F.count_if(~F.col("valid")).alias("malformed"))
+    good, _ = split_malformed(parsed)
     report = histogram(good, F.col("delay_ms"), DEFAULT_EDGES).orderBy("bucket").collect()
-    malformed = bad.count()
-    parsed.unpersist()
+    malformed = int(observed_value(obs, "malformed"))
     total = report[0]["total"] if report else 0
     print(f"total:{total}")
     for r in report:
