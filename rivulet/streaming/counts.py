@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.stamps import parse_epoch_ms, processing_clock
 from rivulet.functions.text import decode_utf8, tokenize
 from rivulet.sinks.batches import read_batches, write_batch
-from rivulet.streaming.runner import foreach_batch, run_stream, to_files
+from rivulet.streaming.runner import finish_stream, foreach_batch, run_stream, to_files
 
 WINDOW_START = "window_start"
 
@@ -145,13 +145,20 @@ def stateful_counts(sdf: DataFrame, topic: str, root: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{root}/counts", batch_id)
-    run_stream(foreach_batch(counts, write, "update"), f"{checkpoint}/counts", trigger)
 
     msgs = sdf.where(F.col("topic") == F.lit(topic))
     event_ms = parse_epoch_ms("key")
     stamps = msgs.select(F.concat(F.coalesce(event_ms.cast("string"), F.lit("")), F.lit(","),
                                   processing_clock("offset").cast("string")).alias("value"))
-    run_stream(to_files(stamps, f"{root}/stamps", stamp_format), f"{checkpoint}/stamps", trigger)
+    # Both queries run side by side, each with its own checkpoint.
+    running = [
+        run_stream(foreach_batch(counts, write, "update"), f"{checkpoint}/counts", trigger,
+                   wait=False),
+        run_stream(to_files(stamps, f"{root}/stamps", stamp_format), f"{checkpoint}/stamps",
+                   trigger, wait=False),
+    ]
+    for q in running:
+        finish_stream(q, trigger)
 
     emitted = read_batches(spark, f"{root}/counts", "word STRING, count BIGINT")
     return emitted.groupBy("word").agg(F.max("count").alias("count"))

@@ -35,11 +35,21 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, trigger: str | None =
         w = w.queryName(name)
     q = w.start()
     if wait:
-        if trigger in (None, "available_now", "once"):
-            q.awaitTermination(timeout_s)
-        else:
-            q.processAllAvailable()
-            q.stop()
+        finish_stream(q, trigger, timeout_s)
+    return q
+
+
+def finish_stream(q: StreamingQuery, trigger: str | None = None,
+                  timeout_s: float | None = None) -> StreamingQuery:
+    """Wait for a bounded run to end, or drain an unbounded one and stop it.
+
+    Raises the query's failure, if any.
+    """
+    if trigger in (None, "available_now", "once"):
+        q.awaitTermination(timeout_s)
+    else:
+        q.processAllAvailable()
+        q.stop()
     if q.exception() is not None:
         raise q.exception()
     return q
