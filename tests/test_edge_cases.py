@@ -143,3 +143,31 @@ def test_case_folding_uses_the_final_sigma_rule(spark):
     df = spark.createDataFrame([("ΓΞΔΣ SILQUTOR",), ("ΣΑ",), ("İ",)], "q string")
     got = [r[0] for r in df.select(fold_case("q")).collect()]
     assert got == ["γξδς silqutor", "σα", "i̇"]
+
+
+def test_count_windows_survive_a_restart(spark):
+    from rivulet.sources.messages import read_envelope_stream
+    base = scratch_path(spark, "edge-restart")
+    msgs = _messages(spark, 7)
+    # First run sees messages 1-3, the restarted run the rest.
+    msgs.where(F.col("offset") < 3).coalesce(1).write.parquet(f"{base}/inbox")
+    count_windows.count_window_stream(read_envelope_stream(spark, f"{base}/inbox"), "weblogs",
+                                      f"{base}/out", f"{base}/ck", length=4, slide=2)
+    msgs.where(F.col("offset") >= 3).coalesce(1).write.mode("append").parquet(f"{base}/inbox")
+    got = count_windows.count_window_stream(read_envelope_stream(spark, f"{base}/inbox"),
+                                            "weblogs", f"{base}/out", f"{base}/ck",
+                                            length=4, slide=2)
+    rows = sorted((r["window"], r["word"]) for r in got.collect())
+    assert rows == [(1, "m1"), (1, "m2"), (2, "m1"), (2, "m2"), (2, "m3"), (2, "m4"),
+                    (3, "m3"), (3, "m4"), (3, "m5"), (3, "m6")]
+
+
+def test_replayed_batch_replaces_its_output(spark):
+    from rivulet.sinks.batches import read_batches, write_batch
+    root = scratch_path(spark, "edge-replay")
+    write_batch(spark.createDataFrame([("a", 1)], "word string, count bigint"), root, 0)
+    write_batch(spark.createDataFrame([("b", 2)], "word string, count bigint"), root, 1)
+    # A replay of batch 1 after a failure writes the same batch again.
+    write_batch(spark.createDataFrame([("b", 2)], "word string, count bigint"), root, 1)
+    got = sorted(tuple(r) for r in read_batches(spark, root, "word string, count bigint").collect())
+    assert got == [("a", 1, 0), ("b", 2, 1)]
