@@ -76,8 +76,12 @@ def test_multi_hot_and_sample(spark, sf_small):
         assert sum(r["genres_hot"]) == len(set(enc[r["movieid"]]))
     rows = features.rating_features_from_tables(spark, sf_small)
     a = rows_of(features.sample_batch(rows, 2000, 3))
-    b = rows_of(features.sample_batch(rows, 2000, 3))
+    b = rows_of(features.sample_batch(rows.repartition(5), 2000, 3))
     assert len(a) == min(2000, rows.count()) and same_rows(a, b)
+    from collections import Counter
+    whole = Counter(repr(r) for r in rows_of(rows))
+    drawn = Counter(repr(r) for r in a)
+    assert not drawn - whole
 
 
 def test_round_trip_counts(spark, sf_small, odd_dir):
