@@ -53,18 +53,6 @@ def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "warehouse_rows").select(*WAREHOUSE_COLUMNS)
 
 
-def overwrite_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace a table that already holds other rows with warehouse_rows, twice."""
-    rows = _rows(spark, tables_dir)
-    path = scratch_path(spark, "overwrite-table")
-    name = _table_name("warehouse", path)
-    earlier = spark.createDataFrame([(-1, 0.0, True, None, "earlier", "19700101")], rows.schema)
-    overwrite_table(earlier, name, path)
-    overwrite_table(rows, name)
-    overwrite_table(rows, name)
-    return spark.table(name)
-
-
 PARTITION_TO_WRITE = "20260210"
 PARTITION_TO_READ = "20260215"
 
@@ -133,7 +121,6 @@ def row_to_long_array_from_tables(spark: SparkSession, tables_dir: str) -> DataF
                              .select("userid", "movieid", "rating", "unixtime"))
 
 
-OVERWRITE_TABLE_SQL = "SELECT id, amount, flag, day, note, pt FROM warehouse_rows"
 WRITE_PARTITION_SQL = ("SELECT id, amount, flag, day, note, pt FROM warehouse_rows "
                        "WHERE pt = '20260210'")
 READ_PARTITION_SQL = "SELECT id, note FROM warehouse_rows WHERE pt = '20260215'"

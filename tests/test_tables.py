@@ -29,7 +29,6 @@ def test_first_rows_are_a_sub_multiset(spark, sf_small):
 def test_warehouse_queries_match_sql(spark, sf_mid, odd_dir):
     for sf in (sf_mid, odd_dir):
         for fn, sql in [
-            (warehouse.overwrite_table_from_tables, warehouse.OVERWRITE_TABLE_SQL),
             (warehouse.write_partition_from_tables, warehouse.WRITE_PARTITION_SQL),
             (warehouse.read_partition_from_tables, warehouse.READ_PARTITION_SQL),
             (warehouse.key_range_scan_from_tables, warehouse.KEY_RANGE_SCAN_SQL),
@@ -88,3 +87,15 @@ def test_round_trip_counts(spark, sf_small, odd_dir):
     for sf in (sf_small, odd_dir):
         assert_matches(warehouse.warehouse_round_trip_from_tables(spark, sf), sf,
                        warehouse.WAREHOUSE_ROUND_TRIP_SQL)
+
+
+def test_overwrite_replaces_earlier_rows(spark):
+    from rivulet.sinks.tables import overwrite_table
+    from rivulet.workspace import scratch_path
+    path = scratch_path(spark, "overwrite-test")
+    name = "overwrite_" + path.rsplit("-", 1)[-1]
+    overwrite_table(spark.createDataFrame([(1, "old")], "id bigint, note string"), name, path)
+    new = spark.createDataFrame([(2, "new"), (3, None)], "id bigint, note string")
+    overwrite_table(new, name)
+    overwrite_table(new, name)
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == [(2, "new"), (3, None)]
