@@ -285,3 +285,12 @@ def test_projection_under_a_continuous_trigger(spark, tmp_dir):
     assert len(rows) >= 5
     for value, length in rows:
         assert value.startswith("msg 😀 ") and length == len(value.encode("utf-16-le")) // 2
+
+
+def test_stamp_and_report_latency(spark, odd_dir):
+    ms = [m for m in _msgs(odd_dir) if m["topic"] == "weblogs"]
+    stamped = sum(1 for m in ms if m["key"] is not None and re.fullmatch(r"[+-]?[0-9]+", m["key"]))
+    rows = rows_of(messages.stamp_and_report_latency_from_tables(spark, odd_dir))
+    assert len(rows) == 9
+    assert all(r[4] == stamped for r in rows)
+    assert sum(r[3] for r in rows) == stamped
