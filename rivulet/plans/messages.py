@@ -216,6 +216,13 @@ def count_window_word_counts_from_tables(spark: SparkSession, tables_dir: str) -
     return count_windows.count_window_stream(_stream(spark, tables_dir), "weblogs", out, ckpt)
 
 
+def count_window_word_counts_sliding_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count windows of the last 10 messages every 5 messages of a shard (overlapping)."""
+    out, ckpt = _paths(spark, "count-windows-sliding")
+    return count_windows.count_window_stream(_stream(spark, tables_dir), "weblogs", out, ckpt,
+                                             length=10, slide=5)
+
+
 def continuous_projection_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _paths(spark, "projection")
     proj = relay.continuous_projection(_stream(spark, tables_dir), "weblogs")

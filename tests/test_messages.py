@@ -294,3 +294,20 @@ def test_stamp_and_report_latency(spark, odd_dir):
     assert len(rows) == 9
     assert all(r[4] == stamped for r in rows)
     assert sum(r[3] for r in rows) == stamped
+
+
+def test_sliding_count_windows_brute_force(spark, odd_dir):
+    ms = sorted([m for m in _msgs(odd_dir) if m["topic"] == "weblogs"],
+                key=lambda m: (m["shard"], m["offset"]))
+    by_shard = collections.defaultdict(list)
+    for m in ms:
+        by_shard[m["shard"]].append(_text(m["value"]))
+    exp = collections.Counter()
+    for shard, texts in by_shard.items():
+        for k in range(1, len(texts) // 5 + 1):
+            for t in texts[max(1, 5 * k - 9) - 1: 5 * k]:
+                for w in re.split(r"[ \t\n\x0b\f\r]+", t or ""):
+                    if w:
+                        exp[(shard, k, w)] += 1
+    got = rows_of(messages.count_window_word_counts_sliding_from_tables(spark, odd_dir))
+    assert same_rows(got, [(*k, v) for k, v in exp.items()])
