@@ -117,13 +117,15 @@ def run(spark: SparkSession, argv: list[str]) -> object:
         return out
     if a.job == "archive":
         from rivulet.streaming.relay import run_archive
-        return run_archive(spark, a.brokers, a.topic, a.target, a.checkpoint, trigger="1 second")
+        return run_archive(spark, a.brokers, a.topic, a.target, a.checkpoint)
     raise ValueError(a.job)
 
 
 def main(argv: list[str] | None = None) -> None:
+    args = sys.argv[1:] if argv is None else argv
+    _parser().parse_args(args)  # report usage errors before starting Spark
     spark = SparkSession.builder.appName("rivulet").getOrCreate()
-    run(spark, sys.argv[1:] if argv is None else argv)
+    run(spark, args)
 
 
 if __name__ == "__main__":
