@@ -5,8 +5,10 @@
 * :func:`apply_groups` – a function consuming or reducing one group at a
   time (grouped map).  Spark gathers each group into one task, so use it
   only for keys whose groups are bounded; pre-aggregate first otherwise.
-* :func:`convert_records` – a record conversion written as a DataFrame
-  transformation (stays inside Spark's code generation).
+* :func:`cast_columns` – casts that give null for text that does not convert.
+
+Record conversions handed to a reader are
+:func:`rivulet.sources.tables.convert_records`.
 """
 
 from __future__ import annotations
@@ -34,11 +36,6 @@ def apply_groups(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
-def convert_records(df: DataFrame, fn: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a record conversion given as a DataFrame transformation."""
-    return df.transform(fn)
-
-
 def cast_columns(df: DataFrame, type: str, columns: list[str] | None = None) -> DataFrame:
     """Cast columns (all by default) to ``type``; text that does not convert gives null."""
     from pyspark.sql import functions as F
