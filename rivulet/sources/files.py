@@ -105,6 +105,17 @@ def read_result_logs(spark: SparkSession, root: str, layout: str = "both") -> Da
     """
     root = root.rstrip("/")
     globs = {"flat": [f"{root}/*.txt"], "batches": [f"{root}/*/part-*"]}
-    paths = globs.get(layout, globs["flat"] + globs["batches"])
+    paths = [g for g in globs.get(layout, globs["flat"] + globs["batches"]) if _matches(spark, g)]
+    if not paths:
+        return spark.createDataFrame([], "source_file STRING, value STRING")
     return (spark.read.option("lineSep", "\n").text(paths)
             .select(F.input_file_name().alias("source_file"), "value"))
+
+
+def _matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path glob matches at least one file (a file-system listing)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
+    return found is not None and len(found) > 0

@@ -48,3 +48,13 @@ def test_settings_job_reads_both_layouts(spark, tmp_dir):
     out = latency.run_latency_report(spark, settings)
     assert out["total"] == 2 and out["malformed"] == 1
     assert out["fractions"][1] == 0.5 and out["fractions"][8] == 0.5
+
+
+def test_report_reads_a_single_layout(spark, tmp_dir):
+    from rivulet.sources.files import read_result_logs
+    root = os.path.join(tmp_dir, "flat-only")
+    os.makedirs(root)
+    with open(os.path.join(root, "stamps-000001.txt"), "w") as f:
+        f.write("10,20\n")
+    assert [r["value"] for r in read_result_logs(spark, root).collect()] == ["10,20"]
+    assert read_result_logs(spark, os.path.join(tmp_dir, "nothing")).count() == 0
