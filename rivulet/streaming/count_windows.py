@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from rivulet.functions.text import decode_utf8, non_whitespace_runs
 from rivulet.operators.windows import dense_index
 from rivulet.sinks.batches import read_batches, write_batch
-from rivulet.streaming.runner import foreach_batch, run_stream
+from rivulet.streaming.runner import finish_stream, foreach_batch, run_stream
 
 WINDOW_MESSAGES_SCHEMA = "shard INT, window BIGINT, text STRING"
 STATE_SCHEMA = "position BIGINT, tail STRING"
@@ -92,6 +92,13 @@ def count_window_stream(sdf: DataFrame, topic: str, root: str, checkpoint: str,
     message arrives, so each batch's counts are final and go to that
     batch's folder.  Within a batch messages are ordered by offset.
     """
+    finish_stream(start_count_windows(sdf, topic, root, checkpoint, length, slide, trigger), trigger)
+    return read_count_windows(sdf.sparkSession, root)
+
+
+def start_count_windows(sdf: DataFrame, topic: str, root: str, checkpoint: str,
+                        length: int = 10, slide: int = 10, trigger: str | None = None):
+    """Start the count-window word count; returns the running query."""
     msgs = (sdf.where(F.col("topic") == F.lit(topic))
             .select("shard", "offset", decode_utf8("value").alias("text")))
     windows = msgs.groupBy("shard").applyInPandasWithState(
@@ -100,6 +107,10 @@ def count_window_stream(sdf: DataFrame, topic: str, root: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(window_word_counts(batch), root, batch_id)
-    run_stream(foreach_batch(windows, write), checkpoint, trigger)
-    return read_batches(sdf.sparkSession, root,
+    return run_stream(foreach_batch(windows, write), checkpoint, trigger, wait=False)
+
+
+def read_count_windows(spark, root: str) -> DataFrame:
+    """Counts of every window emitted so far: ``shard, window, word, count``."""
+    return read_batches(spark, root,
                         "shard INT, window BIGINT, word STRING, count BIGINT").drop("batch")

@@ -38,18 +38,26 @@ def topic_text(sdf: DataFrame, topic: str | None) -> DataFrame:
     return df.withColumn("text", decode_utf8("value"))
 
 
-def per_second_counts(sdf: DataFrame, keys: Callable[[DataFrame], DataFrame], root: str,
-                      checkpoint: str, trigger: str | None = None) -> None:
-    """Run a stream writing per-batch partial counts of ``keys(batch)`` rows.
+def start_partial_counts(sdf: DataFrame, keys: Callable[[DataFrame], DataFrame], root: str,
+                         checkpoint: str, trigger: str | None = None):
+    """Start a stream writing per-batch partial counts of ``keys(batch)`` rows.
 
     ``keys`` maps a micro-batch to one row per counted item with the
     grouping columns; each batch writes ``<keys>, count`` to its folder.
+    Returns the running query; read results any time with
+    :func:`merge_partial_counts`.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = keys(batch)
         write_batch(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("count")),
                     root, batch_id)
-    run_stream(foreach_batch(sdf, write), checkpoint, trigger)
+    return run_stream(foreach_batch(sdf, write), checkpoint, trigger, wait=False)
+
+
+def per_second_counts(sdf: DataFrame, keys: Callable[[DataFrame], DataFrame], root: str,
+                      checkpoint: str, trigger: str | None = None) -> None:
+    """Run :func:`start_partial_counts` until the available input is processed."""
+    finish_stream(start_partial_counts(sdf, keys, root, checkpoint, trigger), trigger)
 
 
 def merge_partial_counts(spark: SparkSession, root: str, schema: str, keys: list[str],
@@ -116,12 +124,22 @@ def running_counts(sdf: DataFrame, topic: str, root: str, checkpoint: str,
 
     Returns the newest complete table: ``word, count``.
     """
+    finish_stream(start_running_counts(sdf, topic, root, checkpoint, trigger, mode), trigger)
+    return latest_complete_counts(sdf.sparkSession, root)
+
+
+def start_running_counts(sdf: DataFrame, topic: str, root: str, checkpoint: str,
+                         trigger: str | None = None, mode: str = "space"):
+    """Start the cumulative word count; every trigger writes the complete table.
+
+    Returns the running query; read the newest table with
+    :func:`latest_complete_counts`.
+    """
     counts = word_stream(sdf, topic, mode).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, root, batch_id)
-    run_stream(foreach_batch(counts, write, "complete"), checkpoint, trigger)
-    return latest_complete_counts(sdf.sparkSession, root)
+    return run_stream(foreach_batch(counts, write, "complete"), checkpoint, trigger, wait=False)
 
 
 def latest_complete_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -171,3 +171,21 @@ def test_replayed_batch_replaces_its_output(spark):
     write_batch(spark.createDataFrame([("b", 2)], "word string, count bigint"), root, 1)
     got = sorted(tuple(r) for r in read_batches(spark, root, "word string, count bigint").collect())
     assert got == [("a", 1, 0), ("b", 2, 1)]
+
+
+def test_long_running_counts_can_be_read_while_running(spark):
+    from rivulet.sources.messages import read_envelope_stream
+    from rivulet.streaming.counts import latest_complete_counts, start_running_counts
+    base = scratch_path(spark, "edge-long-running")
+    t0 = datetime.datetime(2026, 2, 2)
+    spark.createDataFrame([("weblogs", 0, 0, "1", "info", b"a b a", t0)], ENVELOPE_SCHEMA) \
+        .write.parquet(f"{base}/inbox")
+    q = start_running_counts(read_envelope_stream(spark, f"{base}/inbox"), "weblogs",
+                             f"{base}/out", f"{base}/ck", trigger="500 milliseconds")
+    try:
+        q.processAllAvailable()
+        got = {r["word"]: r["count"] for r in latest_complete_counts(spark, f"{base}/out").collect()}
+        assert got == {"a": 2, "b": 1}
+        assert q.isActive
+    finally:
+        q.stop()
