@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 
 import pandas as pd
@@ -49,7 +50,6 @@ def duration_fields(c: Column | str, sep: str = ",") -> Column:
     in 64 bits.  So ``1,2,`` is valid while ``1,``, `` 1,2`` and ``1,2,3`` are
     not.
     """
-    import re
     c = F.col(c) if isinstance(c, str) else c
     esc = re.escape(sep)
     fields = F.split(F.regexp_replace(c, f"(?:{esc})+\\z", ""), esc, -1)

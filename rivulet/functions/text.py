@@ -6,6 +6,7 @@ so they run inside whole-stage code generation on the executors.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -139,7 +140,6 @@ def ngrams(tokens: Column | str, max_n: int = 2) -> Column:
 
 def split_list(c: Column | str, sep: str = "|") -> Column:
     """Unpack a delimited list held in one string (the separator is literal)."""
-    import re
     return F.split(_col(c), re.escape(sep), -1)
 
 
