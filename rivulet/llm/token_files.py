@@ -2,7 +2,7 @@
 
 Documents are tokenized in ascending id order and cut into blocks of whole
 documents.  In a block, pairs of neighbouring symbols that occur often are
-replaced by new symbols, again and again, until none is frequent.  A block
+replaced by new symbols, again and again, until that hardly shortens it.  A block
 keeps the remaining symbols, the pair behind each new symbol, and how many ids
 each one stands for, so any range of ids is decoded without the rest.
 
@@ -35,17 +35,16 @@ _SLOT_BITS, _SYMBOLS = 20, 1 << 24
 
 
 def repair(ids: np.ndarray, terminals: int, least: int = 12,
-           rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
+           worth: float = 0.01) -> tuple[np.ndarray, np.ndarray]:
     """Replace frequent pairs; returns the symbols and the pair of each new symbol.
 
     A round counts pairs by hash and replaces all those found at least
-    ``least`` times, from left to right where they overlap.
+    ``least`` times, from left to right where they overlap.  It ends when a
+    round removes less than ``worth`` of the symbols.
     """
     symbols, rules = ids.astype("u4"), [np.empty((0, 2), "u4")]
-    size = terminals
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    size, removed = terminals, len(symbols)
+    while len(symbols) > 1 and removed > worth * len(symbols):
         pair = symbols[:-1].astype("u8") << np.uint64(32) | symbols[1:]
         slot = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).astype("i4")
         held = np.zeros(1 << _SLOT_BITS, "u8")
@@ -66,6 +65,7 @@ def repair(ids: np.ndarray, terminals: int, least: int = 12,
         symbols[hit] = number[slot[hit]]
         keep = np.ones(len(symbols), bool)
         keep[hit + 1] = False
+        removed = len(hit)
         symbols = symbols[keep]
         rules.append(np.stack([held[new] >> np.uint64(32), held[new] & np.uint64(0xFFFFFFFF)],
                               axis=1).astype("u4"))

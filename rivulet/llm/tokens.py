@@ -17,6 +17,8 @@ import numpy as np
 
 #: A space that has white space both before it and after it (or the text's end).
 _UNSAFE = re.compile(r"\s (?:\s|$)")
+#: A word and the ASCII punctuation after it, which no tokenizer merges.
+_ENDED = re.compile(r"([^\W\d_]+)([!-/:-;=-@[-`{-~]{1,4})")
 _SEPARATOR = "<|endoftext|>"
 
 
@@ -27,7 +29,7 @@ class TextEncoder:
     bounds the memory of the dictionary, not what is encoded.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         from tokenizers import Tokenizer
 
@@ -35,28 +37,66 @@ class TextEncoder:
         self._plain.encode_special_tokens = True
         self._split = Tokenizer.from_file(path)
         self._end = self._split.token_to_id(_SEPARATOR)
-        self.terminals = max(self._split.get_vocab().values()) + 1
+        vocabulary = self._split.get_vocab()
+        self.terminals = max(vocabulary.values()) + 1
+        # A byte-level token that holds a space starts a word; others may mark a word's end.
+        marks = np.zeros((2, self.terminals), bool)
+        for token, i in vocabulary.items():
+            marks[:, i] = token.startswith("\u0120"), token.endswith("</w>")
+        self._closes = marks[1]
+        self._opens = None if self._closes.any() else marks[0]
         self._known: dict[str, bytes] = {}
+        self._ends: dict[str, bytes] = {}
         self._max_words = max_words
 
     def _whole(self, text: str) -> bytes:
-        ids = self._plain.encode(text, add_special_tokens=False).ids
-        return np.asarray(ids, "<u4").tobytes()
+        return self._ids(self._plain, text).tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words many at a time, a special token between them."""
-        plain = [w for w in words if "<" not in w]
-        for w in set(words) - set(plain):
-            self._known[w] = self._whole(" " + w)
-        groups = [plain[i:i + 200] for i in range(0, len(plain), 200)]
-        for group in groups:
-            joined = _SEPARATOR.join(" " + w for w in group)
-            ids = np.asarray(self._split.encode(joined, add_special_tokens=False).ids, "<u4")
+        """Encode new words many at a time; punctuation after a word is encoded apart."""
+        known, ended = self._known, []
+        plain, other = {}, []
+        for w in words:
+            if "<" in w or not w:
+                known[w] = self._whole(" " + w)
+            elif w.isalpha():
+                plain[w] = None
+            elif (m := _ENDED.fullmatch(w)) and m[1].isalpha():
+                ended.append((w, m[1], m[2]))
+                if m[1] not in known:
+                    plain[m[1]] = None
+            else:
+                other.append(w)
+        plain = list(plain)
+        for i in range(0, len(plain), 500):
+            group = plain[i:i + 500]
+            ids = self._ids(self._plain, " " + " ".join(group))
+            if self._opens is not None:
+                starts = np.flatnonzero(self._opens[ids])
+            else:
+                starts = np.append(0, np.flatnonzero(self._closes[ids]) + 1)[:-1]
+            if len(starts) == len(group):
+                self._store(group, ids, starts, np.append(starts[1:], len(ids)))
+            else:
+                other += group
+        for i in range(0, len(other), 500):
+            group = other[i:i + 500]
+            ids = self._ids(self._split, _SEPARATOR.join(" " + w for w in group))
             cuts = np.flatnonzero(ids == self._end)
-            data = ids.tobytes()
-            starts = [0, *(4 * (cuts + 1)).tolist()]
-            ends = [*(4 * cuts).tolist(), len(data)]
-            self._known.update(zip(group, (data[a:b] for a, b in zip(starts, ends))))
+            self._store(group, ids, np.append(0, cuts + 1), np.append(cuts, len(ids)))
+        for w, word, end in ended:
+            if end not in self._ends:
+                self._ends[end] = self._whole(end)
+            known[w] = known[word] + self._ends[end]
+
+    @staticmethod
+    def _ids(tokenizer, text: str) -> np.ndarray:
+        return np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _store(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        data = ids.tobytes()
+        self._known.update(zip(words, (data[a:b] for a, b in zip((4 * starts).tolist(),
+                                                                 (4 * ends).tolist()))))
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text; a null counts as an empty text."""
