@@ -30,9 +30,9 @@ from rivulet.llm.common import saved, slices
 from rivulet.llm.components import components
 from rivulet.llm.spans import TextBlock
 
-#: Smallest hashes kept of each set.  Of the 40 smallest in the union of two
-#: similar sets, fewer than 10 are common with a probability below 1e-9.
-SKETCH, COMMON = 40, 10
+#: Smallest hashes kept of each set.  Of the 64 smallest in the union of two
+#: similar sets, fewer than 25 are common with a probability below 1e-9.
+SKETCH, COMMON = 64, 25
 LARGEST_ENUMERATED = 16
 
 
@@ -79,7 +79,8 @@ def shingle_sets(docs: DataFrame, size: int = 5, smallest: int | None = None,
             prints = []
             for salt in (0x8CB92BA72F3D8DD7, 0xDB4F0B9175AE2165):
                 mixed = (h.view("u8") ^ np.uint64(salt)) * np.uint64(salt)
-                sums = np.concatenate([[0], np.cumsum(mixed ^ mixed >> np.uint64(32), dtype="u8")])
+                sums = np.zeros(len(h) + 1, "u8")
+                np.cumsum(mixed ^ mixed >> np.uint64(32), out=sums[1:])
                 prints.append(pa.array((sums[ends] - sums[ends - n]).view("i8")))
             if smallest:
                 h = h[np.arange(len(h)) - (ends - n)[doc] < smallest]
