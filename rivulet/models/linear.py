@@ -22,14 +22,13 @@ over the persisted rows instead.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Above this many features the d×d sums are not gathered; one pass per step instead.
-GRAM_MAX_FEATURES = 1024
-
 
 def parse_libsvm(lines: DataFrame, num_features: int, column: str = "value") -> DataFrame:
     """``label DOUBLE, features ARRAY<DOUBLE>`` from ``label idx:val ...`` text.
@@ -43,8 +42,7 @@ def parse_libsvm(lines: DataFrame, num_features: int, column: str = "value") ->
     m = F.map_from_entries(F.filter(pairs, lambda p: p["k"].isNotNull()))
     feats = F.transform(F.sequence(F.lit(1), F.lit(num_features)),
                         lambda i: F.coalesce(F.try_element_at(m, i), F.lit(0.0)))
-    from rivulet.operators.partitioning import spread
-    return spread(lines).select(F.try_element_at(tokens, F.lit(1)).try_cast("double").alias("label"),
+    return lines.select(F.try_element_at(tokens, F.lit(1)).try_cast("double").alias("label"),
                         feats.alias("features"))
 
 
@@ -52,12 +50,17 @@ def train_test_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42,
                      key: list[str] | None = None) -> list[DataFrame]:
     """Random split; each row goes to exactly one part, reproducible for a seed.
 
-    Without ``key`` this is ``randomSplit`` (reproducible for a fixed input
-    partitioning).  With ``key`` each row's part follows a seeded hash of its
-    key columns, so the split is the same however the input is partitioned.
+    A row's part follows a seeded hash of its ``key`` columns, so the split is
+    the same however the input is partitioned.  Without ``key`` the hash takes
+    all columns and the number of the repeat, so equal rows are split
+    independently of one another.
     """
+    columns = df.columns
     if not key:
-        return df.randomSplit(list(weights), seed)
+        row = F.xxhash64(*[F.col(c) for c in columns])
+        repeats = Window.partitionBy("_row").orderBy("_row")
+        df = df.withColumn("_row", row).withColumn("_repeat", F.row_number().over(repeats))
+        key = ["_row", "_repeat"]
     total = float(sum(weights))
     u = (F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in key]), F.lit(1 << 30))
          / F.lit(float(1 << 30)))
@@ -65,32 +68,44 @@ def train_test_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42,
     for w in weights:
         high = low + w / total
         cond = (u >= F.lit(low)) & (u < F.lit(high)) if high < 1.0 else (u >= F.lit(low))
-        parts.append(df.where(cond))
+        parts.append(df.where(cond).select(*columns))
         low = high
     return parts
 
 
 def dot(features: str, weights) -> Column:
     """``features · weights`` as a Column; the weights become literals."""
-    expr = F.lit(0.0)
-    for j, w in enumerate(weights):
-        expr = expr + F.col(features)[j] * F.lit(float(w))
-    return expr
+    products = F.zip_with(features, F.array(*[F.lit(float(w)) for w in weights]), lambda x, w: x * w)
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
 
 def _gram(df: DataFrame, d: int, features: str, label: str):
-    x = F.col(features)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(x[j] * F.col(label)).alias(f"xy{j}") for j in range(d)]
-    aggs += [F.sum(x[i] * x[j]).alias(f"xx{i}_{j}") for i in range(d) for j in range(i, d)]
-    row = df.agg(*aggs).collect()[0]
-    n = row["n"]
-    xy = np.array([row[f"xy{j}"] or 0.0 for j in range(d)])
-    xx = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            xx[i, j] = xx[j, i] = row[f"xx{i}_{j}"] or 0.0
-    return n, xx, xy
+    """Row count, ``XᵀX`` and ``Xᵀy``: partial sums per task, added up by row of the matrix."""
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros((d + 1, d)), 0
+        for batch in batches:
+            if batch.num_rows:
+                x = np.asarray(batch.column(0).flatten(), "f8").reshape(-1, d)
+                total[:d] += x.T @ x
+                total[d] += np.asarray(batch.column(1), "f8") @ x
+                n += batch.num_rows
+        if n:
+            yield pa.RecordBatch.from_pydict({"i": np.arange(d + 1, dtype="i4"), "n": np.full(d + 1, n),
+                                              "sums": list(total)})
+
+    def added(rows: pa.Table) -> pa.Table:
+        sums = np.asarray(rows.column("sums").combine_chunks().flatten()).reshape(len(rows), d)
+        return pa.table({"i": rows.column("i")[:1].cast(pa.int32()),
+                         "n": pa.array([sum(rows.column("n").to_pylist())]),
+                         "sums": pa.array([sums.sum(axis=0)])})
+
+    schema = "i int, n long, sums array<double>"
+    rows = (df.where(F.col(label).isNotNull()).select(features, label).mapInArrow(partial, schema)
+            .groupBy("i").applyInArrow(added, schema).orderBy("i").collect())
+    if not rows:
+        return 0, np.zeros((d, d)), np.zeros(d)
+    sums = np.array([r["sums"] for r in rows])
+    return rows[0]["n"], sums[:d], sums[d]
 
 
 def _step(w, g, eta, reg, lam):
@@ -109,32 +124,16 @@ def fit_linear_gd(df: DataFrame, num_features: int, iterations: int = 100, step:
     reg = (reg or "none").lower()
     d = num_features
     w = np.zeros(d)
-    if d <= GRAM_MAX_FEATURES:
-        n, xx, xy = _gram(df, d, features, label)
-        if n == 0:
-            return w
-
-        def grad(w):
-            return (xx @ w - xy) / n
-    else:
-        data = df.select(features, label).persist()
-        n = data.count()
-        if n == 0:
-            return w
-
-        def grad(w):
-            r = dot(features, w) - F.col(label)
-            row = data.agg(*[F.sum(F.col(features)[j] * r).alias(f"g{j}") for j in range(d)]).collect()[0]
-            return np.array([row[f"g{j}"] or 0.0 for j in range(d)]) / n
+    n, xx, xy = _gram(df, d, features, label)
+    if n == 0:
+        return w
     for t in range(1, iterations + 1):
         eta = step / math.sqrt(t)
-        new = _step(w, grad(w), eta, reg, reg_param)
+        new = _step(w, (xx @ w - xy) / n, eta, reg, reg_param)
         delta = np.linalg.norm(new - w)
         w = new
         if delta < 0.001 * max(np.linalg.norm(w), 1.0):
             break
-    if d > GRAM_MAX_FEATURES:
-        data.unpersist()
     return w
 
 

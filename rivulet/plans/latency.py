@@ -65,7 +65,7 @@ def delay_histogram_by_file(lines: DataFrame, edges: list[int] = DEFAULT_EDGES)
 def read_settings(spark: SparkSession, path: str) -> dict[str, str]:
     """``key=value`` lines of a small settings file (comments start with ``#``)."""
     out = {}
-    for row in spark.read.text(path).limit(10_000).collect():
+    for row in spark.read.text(path).collect():
         line = row[0].strip()
         if line and not line.startswith("#") and "=" in line:
             k, v = line.split("=", 1)

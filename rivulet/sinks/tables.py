@@ -18,11 +18,12 @@ def overwrite_table(df: DataFrame, name: str, path: str | None = None,
     """Replace a table's contents with ``df``; create the table when absent.
 
     ``path`` places a new table's files (use a folder every executor can
-    reach).  An existing table keeps its definition and only its rows change.
+    reach).  An existing table keeps its definition and only its rows change;
+    columns are matched by name.
     """
     spark = df.sparkSession
     if table_exists(spark, name):
-        df.write.insertInto(name, overwrite=True)
+        df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
     else:
         writer = df.write.format(format).mode("errorifexists")
         if path:

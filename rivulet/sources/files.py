@@ -75,12 +75,13 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str,
     """Headerless delimited rows, with no quoting.
 
     A field that is not valid for its type reads as null, a short row is
-    padded with nulls, and extra fields are ignored.
+    padded with nulls, and extra fields are ignored.  Rows end at ``\\n`` only,
+    so a carriage return stays in its field.
     """
     return (spark.read.schema(schema)
             .option("sep", sep).option("quote", "").option("escape", "")
             .option("header", "false").option("mode", "PERMISSIVE")
-            .option("multiLine", "false")
+            .option("multiLine", "false").option("lineSep", "\n")
             .csv(path))
 
 
