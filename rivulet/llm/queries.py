@@ -93,7 +93,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document; a fifth of the labels is held out from training."""
     docs, labels = load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    labelled = docs.join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.score(docs, toxicity.train(labelled))
+    scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

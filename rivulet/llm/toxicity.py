@@ -120,20 +120,23 @@ def _calibrate(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2) ->
     return tuple(w.tolist())
 
 
-def train(labelled: DataFrame, sample: int = 3000, max_chars: int = 20_000, label: str = "toxic",
-          doc_id: str = "doc_id", text: str = "text") -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 3000, max_chars: int = 20_000,
+          label: str = "toxic", doc_id: str = "doc_id", text: str = "text") -> ToxicityModel:
     """Train on a bounded sample of labelled texts, drawn by a hash of their ids.
 
-    The sample has at most ``sample`` toxic and twice as many ordinary texts of
-    at most ``max_chars`` characters.  Four fifths train the dictionaries, and
+    The sample is at most ``sample`` toxic and twice as many ordinary ids of
+    ``labels``, without those of texts above ``max_chars`` characters.  Four fifths train the dictionaries, and
     the rest, which they haven't seen, the threshold.  Without texts of both
     kinds every score is 0.
     """
-    usable = (labelled.where(F.char_length(text) <= max_chars)
-              .select(F.xxhash64(doc_id).alias("place"), F.col(text).alias("text")
-                      , F.col(label).alias("label")))
-    drawn = {x: [r.text for r in usable.where(F.col("label") == x).orderBy("place", "text")
-                 .limit(n).collect()] for x, n in ((1, sample), (0, 2 * sample))}
+    known = labels.select(F.col(doc_id).alias("id"), F.col(label).alias("label"))
+    place = F.xxhash64("id")
+    ids = (known.where("label = 1").orderBy(place, "id").limit(sample)
+           .union(known.where("label = 0").orderBy(place, "id").limit(2 * sample)))
+    rows = (docs.join(F.broadcast(ids), docs[doc_id] == F.col("id"))  # 3 * sample ids at most
+            .where(F.char_length(text) <= max_chars)
+            .select(place.alias("place"), F.col(text).alias("text"), "label").collect())
+    drawn = {x: [r.text for r in sorted(rows) if r.label == x] for x in (0, 1)}
     if not drawn[0] or not drawn[1]:
         return ToxicityModel(b" ", b" ", (0.0, 0.0, -30.0))
     fit = {x: [t for i, t in enumerate(texts) if i % 5] or texts for x, texts in drawn.items()}
