@@ -213,7 +213,7 @@ def test_quality_and_toxicity_on_held_out_labels(spark, data_root):
     held = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     scored = site_quality.score(docs, labels.where(~held)).join(labels.where(held), "doc_id").toPandas()
     assert (scored.accepted == (scored.quality == 1)).mean() > 0.97
-    model = toxicity.train(docs.join(labels.where(~held), "doc_id"))
+    model = toxicity.train(docs, labels.where(~held))
     scored = toxicity.score(docs, model).join(labels.where(held), "doc_id").toPandas()
     caught = scored.score >= 0.5
     assert caught[scored.toxic == 0].mean() < 0.05 and caught[scored.toxic == 1].mean() > 0.4
@@ -224,6 +224,6 @@ def test_scores_of_odd_rows(docs, texts, empty):
     assert site_quality.score(docs, labels).count() == len(texts)
     assert site_quality.score(docs, labels.limit(0)).where("not accepted").count() == 0
     assert site_quality.score(empty, labels).count() == 0
-    model = toxicity.train(docs.withColumn("toxic", F.lit(0)))
+    model = toxicity.train(docs, docs.select("doc_id", F.lit(0).alias("toxic")))
     assert toxicity.score(docs, model).where("score < 0.5").count() == len(texts)
     assert zlib.crc32(model.toxic) == zlib.crc32(b" ")
