@@ -30,10 +30,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def parse_libsvm(lines: DataFrame, num_features: int, column: str = "value") -> DataFrame:
+def parse_libsvm(lines: DataFrame, num_features: int, column: str = "value",
+                 keep: Column | None = None) -> DataFrame:
     """``label DOUBLE, features ARRAY<DOUBLE>`` from ``label idx:val ...`` text.
 
-    Indexes are 1-based; absent indexes hold 0.0.
+    Indexes are 1-based; absent indexes hold 0.0.  ``keep`` adds a column.
     """
     tokens = F.array_remove(F.split(F.trim(F.col(column)), "[ \\t]+", -1), "")
     pairs = F.transform(F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))),
@@ -43,7 +44,7 @@ def parse_libsvm(lines: DataFrame, num_features: int, column: str = "value") ->
     feats = F.transform(F.sequence(F.lit(1), F.lit(num_features)),
                         lambda i: F.coalesce(F.try_element_at(m, i), F.lit(0.0)))
     return lines.select(F.try_element_at(tokens, F.lit(1)).try_cast("double").alias("label"),
-                        feats.alias("features"))
+                        feats.alias("features"), *([] if keep is None else [keep]))
 
 
 def train_test_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42,
@@ -121,10 +122,14 @@ def fit_linear_gd(df: DataFrame, num_features: int, iterations: int = 100, step:
                   reg: str = "l2", reg_param: float = 0.01, features: str = "features",
                   label: str = "label") -> np.ndarray:
     """Weights of least squares fitted by full-batch gradient descent (see module doc)."""
+    return descend(*_gram(df, num_features, features, label), iterations, step, reg, reg_param)
+
+
+def descend(n: int, xx: np.ndarray, xy: np.ndarray, iterations: int = 100, step: float = 1.0,
+            reg: str = "l2", reg_param: float = 0.01) -> np.ndarray:
+    """Gradient descent on ``n`` rows given by their sums ``XᵀX`` and ``Xᵀy``."""
     reg = (reg or "none").lower()
-    d = num_features
-    w = np.zeros(d)
-    n, xx, xy = _gram(df, d, features, label)
+    w = np.zeros(len(xy))
     if n == 0:
         return w
     for t in range(1, iterations + 1):
@@ -137,6 +142,34 @@ def fit_linear_gd(df: DataFrame, num_features: int, iterations: int = 100, step:
     return w
 
 
+def compare_penalties(df: DataFrame, num_features: int, folds: int = 5, fold: str = "fold") -> DataFrame:
+    """Cross-validated error and weights of the fits without, with L1 and with L2 penalty.
+
+    ``df`` has ``label``, ``features`` and the number of each row's fold.  The
+    sums of all folds but one are those of all rows less those of that fold,
+    so each fold is read once however many fits there are.  ``best`` marks
+    the smallest error, the first one if several are equal.
+    """
+    parts = [_gram(df.where(F.col(fold) == k), num_features, "features", "label") for k in range(folds)]
+    total = [sum(p[i] for p in parts) for i in range(3)]
+    fits = {}
+    for reg in ("none", "l1", "l2"):
+        fits[reg] = [descend(*(t - x for t, x in zip(total, p)), reg=reg) for p in parts]
+    errors = []
+    for weights in fits.values():
+        own = F.get(F.array(*[F.array(*[F.lit(float(x)) for x in w]) for w in weights]), F.col(fold))
+        predicted = F.aggregate(F.zip_with("features", own, lambda x, w: x * w), F.lit(0.0),
+                                lambda a, x: a + x)
+        errors.append(F.sqrt(F.avg(F.pow(predicted - F.col("label"), 2))))
+    found = list(df.agg(*[e.alias(reg) for e, reg in zip(errors, fits)]).first())
+    known = [e for e in found if e is not None]
+    best = found.index(min(known)) if known else None
+    return df.sparkSession.createDataFrame(
+        [(reg, rmse, descend(*total, reg=reg).tolist(), i == best)
+         for i, (reg, rmse) in enumerate(zip(fits, found))],
+        "penalty STRING, rmse DOUBLE, weights ARRAY<DOUBLE>, best BOOLEAN")
+
+
 def weights_frame(spark: SparkSession, w) -> DataFrame:
     """``feature INT (1-based), weight DOUBLE``."""
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(w)],

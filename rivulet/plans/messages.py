@@ -22,6 +22,8 @@ from rivulet.sources.messages import (ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, decode_
                                       read_queue, read_shards, subscribe, union_all)
 from rivulet.sinks.batches import read_batches, write_batch
 from rivulet.streaming import count_windows, counts, relay
+from rivulet.streaming.current_rows import apply_change_feed
+from rivulet.streaming.rolled_files import archive_in_files
 from rivulet.streaming.runner import foreach_batch, run_stream
 from rivulet.workspace import scratch_path
 
@@ -253,8 +255,24 @@ def stamp_and_report_latency_from_tables(spark: SparkSession, tables_dir: str) -
     return latency_report(read_result_logs(spark, out, "batches"))
 
 
+def running_word_counts_by_tag_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _paths(spark, "tag-words")
+    return counts.running_counts_by_tag(_stream(spark, tables_dir), "weblogs", out, ckpt)
 
 
+def micro_batch_word_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _paths(spark, "batch-words")
+    return counts.micro_batch_counts(_stream(spark, tables_dir), "weblogs", out, ckpt)
+
+
+def apply_change_feed_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _paths(spark, "current-rows")
+    return apply_change_feed(_stream(spark, tables_dir), out, ckpt)
+
+
+def rolling_message_files_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _paths(spark, "rolled-files")
+    return archive_in_files(_stream(spark, tables_dir), "weblogs", out, ckpt)
 
 PER_SECOND_RECORD_COUNTS_SQL = """
 SELECT topic, date_trunc('second', event_time) AS window_start, count(*) AS records

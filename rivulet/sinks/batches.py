@@ -47,10 +47,17 @@ def committed_batches(spark: SparkSession, root: str) -> list[str]:
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType | str,
-                 format: str = "parquet", latest_only: bool = False) -> DataFrame:
-    """Rows of all committed batches (or only the newest), with a ``batch`` column."""
+                 format: str = "parquet", latest_only: bool = False,
+                 before: int | None = None) -> DataFrame:
+    """Rows of all committed batches (or only the newest), with a ``batch`` column.
+
+    ``before`` leaves out that batch and later ones.
+    """
     from pyspark.sql import functions as F
     folders = committed_batches(spark, root)
+    if before is not None:
+        name = batch_folder("", before).lstrip("/")
+        folders = [f for f in folders if f.rsplit("/", 1)[-1] < name]
     if latest_only:
         folders = folders[-1:]
     if isinstance(schema, str):

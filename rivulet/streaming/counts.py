@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.stamps import parse_epoch_ms, processing_clock
 from rivulet.functions.text import decode_utf8, tokenize
+from rivulet.operators.counts import observed_value
 from rivulet.sinks.batches import read_batches, write_batch
 from rivulet.streaming.runner import finish_stream, foreach_batch, run_stream, to_files
 
@@ -147,6 +148,42 @@ def latest_complete_counts(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, root, "word STRING, count BIGINT", latest_only=True).drop("batch")
 
 
+def running_counts_by_tag(sdf: DataFrame, topic: str, root: str, checkpoint: str,
+                          trigger: str | None = None, mode: str = "space") -> DataFrame:
+    """Cumulative word counts for each tag, null included: ``tag, word, count``.
+
+    Every trigger writes the complete table; the newest one is returned.
+    """
+    counts = (topic_text(sdf, topic).select("tag", F.explode(tokenize("text", mode)).alias("word"))
+              .groupBy("tag", "word").agg(F.count(F.lit(1)).alias("count")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, root, batch_id)
+    run_stream(foreach_batch(counts, write, "complete"), checkpoint, trigger)
+    return read_batches(sdf.sparkSession, root, "tag STRING, word STRING, count BIGINT",
+                        latest_only=True).drop("batch")
+
+
+def micro_batch_counts(sdf: DataFrame, topic: str, root: str, checkpoint: str,
+                       trigger: str | None = None, mode: str = "space") -> DataFrame:
+    """Word counts that start afresh in every micro-batch: ``batch, word, count, latest_ms``.
+
+    ``latest_ms`` is the greatest message key with the word, read as epoch
+    milliseconds.  The number of messages in each batch is printed, counted
+    in the same pass.  A replayed batch replaces its own rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        messages = topic_text(batch, topic).observe(seen, F.count(F.lit(1)).alias("messages"))
+        words = messages.select(parse_epoch_ms("key").alias("event_ms"),
+                                F.explode(tokenize("text", mode)).alias("word"))
+        write_batch(words.groupBy("word").agg(F.count(F.lit(1)).alias("count"),
+                                              F.max("event_ms").alias("latest_ms")), root, batch_id)
+        print(f"batch {batch_id}: {observed_value(seen, 'messages')} messages")
+    run_stream(foreach_batch(sdf, write), checkpoint, trigger)
+    return batch_latest_by_word(sdf.sparkSession, root)
+
+
 def stateful_counts(sdf: DataFrame, topic: str, root: str, checkpoint: str,
                     trigger: str | None = None, mode: str = "whitespace",
                     stamp_format: str = "text") -> DataFrame:
