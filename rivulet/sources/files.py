@@ -3,6 +3,8 @@ headed CSV, LIBSVM samples and stream-job result files."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,8 +36,9 @@ def read_lines_with_offset(spark: SparkSession, path: str,
     keep file order, so each split's byte total is summed per split, the
     splits of a file are accumulated in block order, and each line adds its
     own position within its split.  No file is ever gathered into one task,
-    however large it is.  ``file_column`` names a partition column to report
-    as the file name instead of the file's path.
+    however large it is.  A byte-order mark isn't part of the first line, but
+    counts in the offsets of the others.  ``file_column`` names a partition
+    column to report as the file name instead of the file's path.
     """
     reader = spark.read.option("lineSep", "\n")
     if file_column:
@@ -43,10 +46,16 @@ def read_lines_with_offset(spark: SparkSession, path: str,
     df = (reader.text(path)
           .select("*", F.col("_metadata.file_path").alias("_path"),
                   F.col("_metadata.file_block_start").alias("_block"),
+                  F.col("_metadata.file_size").alias("_file_size"),
                   F.monotonically_increasing_id().alias("_seq")))
     size = F.octet_length("value").cast("bigint") + F.lit(1)
     df = df.withColumn("_size", size)
-    blocks = (df.groupBy("_path", "_block").agg(F.sum("_size").alias("_bytes"))
+    # The reader drops a mark of 3 bytes; only then do a plain file's lines fall short of its size.
+    missing = F.col("_file_size") - F.sum("_bytes").over(Window.partitionBy("_path"))
+    plain = ~F.col("_path").rlike("\\.(gz|bz2|lz4|snappy|deflate|zst)$")
+    blocks = (df.groupBy("_path", "_block")
+              .agg(F.sum("_size").alias("_bytes"), F.max("_file_size").alias("_file_size"))
+              .withColumn("_mark", F.when(plain & (missing > 0), 3).otherwise(0))
               .withColumn("_start", F.coalesce(
                   F.sum("_bytes").over(Window.partitionBy("_path").orderBy("_block")
                                        .rowsBetween(Window.unboundedPreceding, -1)),
@@ -54,14 +63,13 @@ def read_lines_with_offset(spark: SparkSession, path: str,
     within = F.sum("_size").over(Window.partitionBy("_path", "_block").orderBy("_seq")
                                  .rowsBetween(Window.unboundedPreceding, -1))
     name = F.col(file_column) if file_column else F.col("_path")
-    out = (df.join(blocks.select("_path", "_block", "_start"), ["_path", "_block"])
+    out = (df.join(blocks.select("_path", "_block", "_start", "_mark"), ["_path", "_block"])
+           .withColumn("_at", F.col("_start") + F.coalesce(within, F.lit(0).cast("bigint")))
            .select(name.alias("file_name"),
-                   (F.col("_start") + F.coalesce(within, F.lit(0).cast("bigint")))
+                   F.when(F.col("_at") > 0, F.col("_at") + F.col("_mark")).otherwise(F.col("_at"))
                    .alias("byte_offset"),
                    "value"))
-    if min_partitions and out.rdd.getNumPartitions() < min_partitions:
-        out = out.repartition(min_partitions)
-    return out
+    return out.repartition(min_partitions) if min_partitions else out
 
 
 def read_text_with_file(spark: SparkSession, path: str) -> DataFrame:
@@ -74,15 +82,18 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str,
                    sep: str = "\t") -> DataFrame:
     """Headerless delimited rows, with no quoting.
 
-    A field that is not valid for its type reads as null, a short row is
-    padded with nulls, and extra fields are ignored.  Rows end at ``\\n`` only,
-    so a carriage return stays in its field.
+    An empty field, or one that is not valid for its type, reads as null, and
+    a short row is padded with nulls.  A text in the last column keeps any
+    further separators; after a column of another type they end the row.
+    Empty lines are left out.  Rows end at ``\\n`` only, so a carriage return
+    stays in its field.
     """
-    return (spark.read.schema(schema)
-            .option("sep", sep).option("quote", "").option("escape", "")
-            .option("header", "false").option("mode", "PERMISSIVE")
-            .option("multiLine", "false").option("lineSep", "\n")
-            .csv(path))
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    ends_in_text = isinstance(schema.fields[-1].dataType, T.StringType)
+    fields = F.split("value", re.escape(sep), len(schema) + (not ends_in_text))
+    return (spark.read.option("lineSep", "\n").text(path).where(F.col("value") != "")
+            .select(*[F.nullif(F.get(fields, F.lit(i)), F.lit("")).try_cast(f.dataType).alias(f.name)
+                      for i, f in enumerate(schema.fields)]))
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:

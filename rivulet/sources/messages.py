@@ -13,6 +13,7 @@ static table and on a stream.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -200,20 +201,26 @@ def unpack_entries(c: Column | str) -> Column:
     return F.map_entries(F.col(c) if isinstance(c, str) else c)
 
 
+def starting_offsets(topic: str, start: Mapping[int, int], shards: int) -> str:
+    """Kafka's offsets map for all shards; -2 stands for the earliest record."""
+    return json.dumps({topic: {str(s): start.get(s, -2) for s in range(shards)}})
+
+
 def read_log_stream(spark: SparkSession, source: str, topic: str, start: Mapping[int, int] | None = None,
                     max_per_trigger: int | None = None, brokers: str | None = None,
-                    file_glob: str | None = None) -> DataFrame:
+                    file_glob: str | None = None, shards: int | None = None) -> DataFrame:
     """A log stream from per-shard starting offsets, with a cap per trigger.
 
     With ``brokers`` the source is the Kafka topic ``topic`` and the cap
     counts records (``maxOffsetsPerTrigger``); otherwise ``source`` is a
     folder of envelope files and the cap counts files.  Messages before each
-    shard's start offset are dropped.  One checkpoint per consumer group
-    (per writer) records what was consumed.
+    shard's start offset are dropped.  Kafka needs an offset for every shard:
+    with the number of ``shards`` it starts reading at the offsets given,
+    otherwise at the earliest record.
     """
     if brokers:
-        sdf = read_topic(spark, brokers, [topic], "earliest",
-                         max_offsets_per_trigger=max_per_trigger)
+        first = starting_offsets(topic, start or {}, shards) if shards else "earliest"
+        sdf = read_topic(spark, brokers, [topic], first, max_offsets_per_trigger=max_per_trigger)
     else:
         sdf = read_envelope_stream(spark, source, file_glob, max_per_trigger)
     return from_offsets(sdf.where(F.col("topic") == F.lit(topic)), start or {})
