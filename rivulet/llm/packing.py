@@ -75,7 +75,7 @@ def minimum_slack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nd
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 2,
-         block_tokens: int = 8_000_000, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+         block_tokens: int = 2_000_000, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Place every token of every document in exactly one sequence.
 
     Returns one row per piece: ``doc_id``; ``start``, the ids of its document

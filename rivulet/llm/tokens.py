@@ -33,11 +33,9 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         from tokenizers import Tokenizer
 
-        self._plain = Tokenizer.from_file(path)
-        self._plain.encode_special_tokens = True
-        self._split = Tokenizer.from_file(path)
-        self._end = self._split.token_to_id(_SEPARATOR)
-        vocabulary = self._split.get_vocab()
+        self._tokenizer = Tokenizer.from_file(path)
+        self._end = self._tokenizer.token_to_id(_SEPARATOR)
+        vocabulary = self._tokenizer.get_vocab()
         self.terminals = max(vocabulary.values()) + 1
         # A byte-level token that holds a space starts a word; others may mark a word's end.
         marks = np.zeros((2, self.terminals), bool)
@@ -50,7 +48,7 @@ class TextEncoder:
         self._max_words = max_words
 
     def _whole(self, text: str) -> bytes:
-        return self._ids(self._plain, text).tobytes()
+        return self._ids(text).tobytes()
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words many at a time; punctuation after a word is encoded apart."""
@@ -70,7 +68,7 @@ class TextEncoder:
         plain = list(plain)
         for i in range(0, len(plain), 500):
             group = plain[i:i + 500]
-            ids = self._ids(self._plain, " " + " ".join(group))
+            ids = self._ids(" " + " ".join(group))
             if self._opens is not None:
                 starts = np.flatnonzero(self._opens[ids])
             else:
@@ -81,7 +79,7 @@ class TextEncoder:
                 other += group
         for i in range(0, len(other), 500):
             group = other[i:i + 500]
-            ids = self._ids(self._split, _SEPARATOR.join(" " + w for w in group))
+            ids = self._ids(_SEPARATOR.join(" " + w for w in group), separated=True)
             cuts = np.flatnonzero(ids == self._end)
             self._store(group, ids, np.append(0, cuts + 1), np.append(cuts, len(ids)))
         for w, word, end in ended:
@@ -89,9 +87,9 @@ class TextEncoder:
                 self._ends[end] = self._whole(end)
             known[w] = known[word] + self._ends[end]
 
-    @staticmethod
-    def _ids(tokenizer, text: str) -> np.ndarray:
-        return np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def _ids(self, text: str, separated: bool = False) -> np.ndarray:
+        self._tokenizer.encode_special_tokens = not separated
+        return np.asarray(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _store(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         data = ids.tobytes()
