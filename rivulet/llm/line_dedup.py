@@ -125,6 +125,10 @@ def _kept_text(text: pa.Array, keep: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
+# Filters on its result would otherwise run it once more, in a worker of their own.
+_kept_text = _kept_text.asNondeterministic()
+
+
 def keep_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
                  keep_first: bool = False, doc_id: str = "doc_id",
                  text: str = "text") -> DataFrame:
@@ -164,7 +168,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     See :func:`keep_bitmaps`.  A null text stays null; a column already named
     ``n_dropped`` is replaced.
     """
-    marks = keep_bitmaps(docs, min_docs, min_chars, keep_first, doc_id, text)
+    # Written first, so that no task needs two Python workers at once.
+    marks = saved(keep_bitmaps(docs, min_docs, min_chars, keep_first, doc_id, text), "bitmaps")
     marks = marks.select(F.struct("doc_id", "n_dropped", "keep").alias("mark"))
     columns = [_kept_text(F.col(text), F.col("mark.keep")).alias(c) if c == text else F.col(c)
                for c in docs.columns if c != "n_dropped"]

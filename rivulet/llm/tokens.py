@@ -1,9 +1,9 @@
 """Token ids of whole texts, encoding each distinct word once per worker.
 
-Byte-pair merges never cross the space before a word, so a text's ids are the
-ids of its space-separated units, one after another.  Natural text repeats its
-words, and the library's merging is far slower than a dictionary lookup.  The
-few texts where a cut could fall inside a run of white space are encoded whole.
+Byte-pair merges never cross the space or line break before a word, so a text's
+ids are the ids of its words, one after another.  Natural text repeats its words,
+and the library's merging is far slower than a dictionary lookup.  The few texts
+where a cut could fall inside a run of white space are encoded whole.
 """
 
 from __future__ import annotations
@@ -12,24 +12,35 @@ import functools
 import os
 import re
 from collections.abc import Sequence
+from itertools import islice
 
 import numpy as np
 
 #: A space that has white space both before it and after it (or the text's end).
 _UNSAFE = re.compile(r"\s (?:\s|$)")
+#: A line break between two words; it stays with the second one.
+_BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
+#: Stands for that line break; no valid text holds a lone surrogate.
+_NEWLINE = "\ud800"
 #: A word and the ASCII punctuation after it, which no tokenizer merges.
 _ENDED = re.compile(r"([^\W\d_]+)([!-/:-;=-@[-`{-~]{1,4})")
 _SEPARATOR = "<|endoftext|>"
 
 
+def _spaced(word: str) -> str:
+    """A word with what stood before it in the text."""
+    return "\n" + word[1:] if word.startswith(_NEWLINE) else " " + word
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids without special tokens.
 
     A special token's string within a text is ordinary text.  ``max_words``
-    bounds the memory of the dictionary, not what is encoded.
+    bounds the memory of the dictionary, not what is encoded: a full dictionary
+    keeps the half it met first, where the frequent words are.
     """
 
-    def __init__(self, path: str, max_words: int = 1_500_000):
+    def __init__(self, path: str, max_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         from tokenizers import Tokenizer
 
@@ -56,7 +67,7 @@ class TextEncoder:
         plain, other = {}, []
         for w in words:
             if "<" in w or not w:
-                known[w] = self._whole(" " + w)
+                known[w] = self._whole(_spaced(w))
             elif w.isalpha():
                 plain[w] = None
             elif (m := _ENDED.fullmatch(w)) and m[1].isalpha():
@@ -79,7 +90,7 @@ class TextEncoder:
                 other += group
         for i in range(0, len(other), 500):
             group = other[i:i + 500]
-            ids = self._ids(_SEPARATOR.join(" " + w for w in group), separated=True)
+            ids = self._ids(_SEPARATOR.join(map(_spaced, group)), separated=True)
             cuts = np.flatnonzero(ids == self._end)
             self._store(group, ids, np.append(0, cuts + 1), np.append(cuts, len(ids)))
         for w, word, end in ended:
@@ -98,14 +109,15 @@ class TextEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text; a null counts as an empty text."""
-        units = [t.split(" ") if t and not _UNSAFE.search(t) else None for t in texts]
+        units = [_BREAK.sub(" " + _NEWLINE, t).split(" ") if t and not _UNSAFE.search(t) else None
+                 for t in texts]
         if len(self._known) > self._max_words:
-            self._known.clear()
+            self._known = dict(islice(self._known.items(), self._max_words // 2))
         new = set()
         for u in units:
             if u:
                 new.update(u[1:])
-        new.difference_update(self._known)
+        new = new.difference(self._known)  # looks up the new words only, not all known ones
         if new:
             self._learn(list(new))
         get = self._known.__getitem__

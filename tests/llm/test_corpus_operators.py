@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm import (components, divergence, jaccard, line_dedup, mixing, neighbours, packing,
                          sharding, site_quality, token_files, toxicity)
+from rivulet.llm.tokens import TextEncoder
 from tests.llm.corpus import LOWER, SCHEMA, WORD, rows
 
 
@@ -106,6 +107,22 @@ def test_ids_equal_the_library_and_survive_packing_and_files(spark, docs, texts,
     assert packing.pack(empty, path).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_remembered_words_give_the_ids_of_whole_texts(name):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    rng = np.random.default_rng(5)
+    # Made-up texts with white space, breaks and marks in every order.
+    parts = ["a", "The", "ß", "é", "́", " ", " ", "\n", "\t", "\r", ".", "!", "'s", "1", "<|endoftext|>", "</w>"]
+    texts = ["".join(rng.choice(parts, n)) for n in rng.integers(0, 12, 5_000)]
+    small = TextEncoder(path, max_words=50)  # forgets words between calls
+    got = [x for i in range(0, len(texts), 100) for x in small.encode(texts[i:i + 100])]
+    for text, ids in zip(texts, got):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_multisets_fill_sequences_as_well_as_any():
     rng = np.random.default_rng(3)
     for _ in range(30):
