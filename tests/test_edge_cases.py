@@ -162,6 +162,19 @@ def test_count_windows_survive_a_restart(spark):
                     (3, "m3"), (3, "m4"), (3, "m5"), (3, "m6")]
 
 
+def test_repeated_messages_keep_their_place_in_count_windows(spark):
+    from rivulet.sources.messages import read_envelope_stream
+    base = scratch_path(spark, "edge-repeats")
+    msgs = _messages(spark, 7)
+    early = msgs.where(F.col("offset") < 4)
+    early.union(early).coalesce(1).write.parquet(f"{base}/inbox")
+    msgs.where(F.col("offset") >= 2).coalesce(1).write.mode("append").parquet(f"{base}/inbox")
+    sdf = read_envelope_stream(spark, f"{base}/inbox", max_files_per_trigger=1)
+    got = count_windows.count_window_stream(sdf, "weblogs", f"{base}/out", f"{base}/ck", length=3, slide=3)
+    assert sorted(tuple(r)[1:] for r in got.collect()) == [
+        (1, "m1", 1), (1, "m2", 1), (1, "m3", 1), (2, "m4", 1), (2, "m5", 1), (2, "m6", 1)]
+
+
 def test_replayed_batch_replaces_its_output(spark):
     from rivulet.sinks.batches import read_batches, write_batch
     root = scratch_path(spark, "edge-replay")

@@ -135,7 +135,7 @@ def test_count_window_brute_force(spark, sf_small):
     ms = sorted([m for m in _msgs(sf_small) if m["topic"] == "weblogs"],
                 key=lambda m: (m["shard"], m["offset"]))
     by_shard = collections.defaultdict(list)
-    for m in ms:
+    for m in {(m["shard"], m["offset"]): m for m in ms}.values():  # repeats count once
         by_shard[m["shard"]].append(_text(m["value"]))
     exp = collections.Counter()
     for shard, texts in by_shard.items():
@@ -300,7 +300,7 @@ def test_sliding_count_windows_brute_force(spark, odd_dir):
     ms = sorted([m for m in _msgs(odd_dir) if m["topic"] == "weblogs"],
                 key=lambda m: (m["shard"], m["offset"]))
     by_shard = collections.defaultdict(list)
-    for m in ms:
+    for m in {(m["shard"], m["offset"]): m for m in ms}.values():  # repeats count once
         by_shard[m["shard"]].append(_text(m["value"]))
     exp = collections.Counter()
     for shard, texts in by_shard.items():
