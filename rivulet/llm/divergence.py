@@ -1,7 +1,8 @@
 """Quality rules by distribution divergence from language references.
 
 Two histograms describe a text: its character classes, and which of the common
-words of a few languages it uses.  A language's reference is the sum of the
+words of a few languages it uses, with all its other words as one more class, so
+that a text without any common word is far from every language.  A language's reference is the sum of the
 histograms of all documents in that language.  A text whose Jensen-Shannon
 distance to the nearest reference is too large doesn't read like any of them.
 Short texts have rough histograms, so only longer ones are judged.
@@ -67,12 +68,13 @@ def _measure(texts: pa.Array, common: tuple[np.ndarray, np.ndarray]) -> dict[str
     hashes, names = common
     at = np.minimum(np.searchsorted(hashes, h), len(hashes) - 1)
     hit = hashes[at] == h
-    words = np.bincount(doc[hit] * len(names) + names[at[hit]], minlength=n * len(names))
+    word = np.where(hit, names[at], len(names))
+    words = np.bincount(doc * (len(names) + 1) + word, minlength=n * (len(names) + 1))
     return {"n_words": block.n_words, "word_chars": characters - classes[:, 3],
             "n_symbols": block.count(_SYMBOL[data]),
             "n_dup_lines": np.bincount(line_doc[later], minlength=n),
             "n_repeat_words": np.bincount(doc[covered], minlength=n),
-            "classes": classes, "words": words.reshape(n, len(names))}
+            "classes": classes, "words": words.reshape(n, len(names) + 1)}
 
 
 def measured(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -118,12 +120,12 @@ def language_references(measures: DataFrame, lang: str = "lang") -> DataFrame:
         return F.array(*[F.sum(F.col(name)[i]).cast("double") for i in range(width)])
     return (measures.where(F.col(lang).isNotNull()).groupBy(lang)
             .agg(total("classes", len(_CLASSES)).alias("classes"),
-                 total("words", len(set(COMMON_WORDS))).alias("words"))
+                 total("words", len(set(COMMON_WORDS)) + 1).alias("words"))
             .select(lang, _shares(F.col("classes")).alias("classes"),
                     _shares(F.col("words")).alias("words")))
 
 
-def judge(docs: DataFrame, max_class_distance: float = 0.27, max_word_distance: float = 0.8,
+def judge(docs: DataFrame, max_class_distance: float = 0.27, max_word_distance: float = 0.3,
           min_words: int = 50, doc_id: str = "doc_id", text: str = "text",
           lang: str = "lang") -> DataFrame:
     """``doc_id``, the statistics, ``class_distance``, ``word_distance`` and ``diverges``.

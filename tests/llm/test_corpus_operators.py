@@ -147,6 +147,21 @@ def test_text_statistics(docs, texts):
             (len(words), sum(map(len, words)), dup, len(repeats))
 
 
+def test_texts_without_common_words_diverge(spark):
+    rng = np.random.default_rng(2)
+
+    def text(common):  # made up: invented words, with or without common ones between them
+        words = ["".join(rng.choice(list("aeinorst"), rng.integers(2, 9))) + "q" for _ in range(300)]
+        places = rng.choice(300, common, replace=False)
+        for i, word in zip(places, rng.choice(divergence.COMMON_WORDS[:20], common)):
+            words[i] = word
+        return " ".join(words)
+
+    made = [(i, text(0 if i % 10 == 0 else 3 if i % 10 == 1 else 80), "en") for i in range(60)]
+    judged = divergence.judge(spark.createDataFrame(made, "doc_id long, text string, lang string"))
+    assert {r.doc_id: r.diverges for r in judged.collect()} == {i: i % 10 < 2 for i in range(60)}
+
+
 def test_sources_come_near_their_targets(spark, docs, empty):
     got = mixing.mix(docs.drop("size")).toPandas()
     sizes = got.groupby(got.source.fillna("~"))["size"].sum()
