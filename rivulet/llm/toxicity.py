@@ -6,7 +6,8 @@ the words that set such texts apart.  The bytes saved over all windows of a
 text, against a calibrated threshold, give its score.
 
 To tell an abusive word from one that a copied text happens to repeat, training
-counts the different neighbours a word has, not its occurrences.
+counts the different neighbours a word has, not its occurrences.  Words that take
+many forms are too rare one by one, so parts of words are compared as well.
 """
 
 from __future__ import annotations
@@ -45,22 +46,43 @@ def _neighbours(texts: list[str]) -> dict[bytes, int]:
     return {w: len(x) for w, x in found.items() if w}
 
 
+def _parts(word: bytes, size: int = 5) -> set[str]:
+    """The runs of ``size`` characters in a word, its borders included as spaces."""
+    text = f" {word.decode(errors='replace')} "
+    return {text[i:i + size] for i in range(len(text) - size + 1)}
+
+
+def _telling(here: dict, there: dict, share: float) -> dict:
+    """What occurs significantly more often ``here`` than its ``share``, with its deviance."""
+    found = {}
+    for item, k in here.items():
+        expected = (k + there.get(item, 0)) * share
+        if k >= 4 and k > 3 * expected:
+            found[item] = 2 * (k * np.log(k / expected) - (k - expected))
+    return {item: x for item, x in found.items() if x > 25}
+
+
 def train_dictionaries(toxic: list[str], ordinary: list[str], common_words: int = 4000,
                        toxic_words: int = 1000) -> tuple[bytes, bytes]:
-    """Contents of the ordinary and of the toxic dictionary, the most telling words last.
+    """Contents of the ordinary and of the toxic dictionary, the most frequent words last.
 
     Both end up with the common words of ordinary text; the toxic one adds the
-    words that toxic texts use significantly more often, by their deviance.
+    words that toxic texts use significantly more often, and those of their
+    words, however rare, that hold a part they use significantly more often.
     """
     here, there = _neighbours(toxic), _neighbours(ordinary)
     share = sum(here.values()) / max(1, sum(here.values()) + sum(there.values()))
-    telling = {}
-    for word, k in here.items():
-        expected = (k + there.get(word, 0)) * share
-        if k >= 4 and k > 3 * expected:
-            telling[word] = 2 * (k * np.log(k / expected) - (k - expected))
-    added = [w for w in sorted(telling, key=lambda w: (telling[w], w)) if telling[w] > 25]
-    common = sorted((w for w in there if w not in telling), key=lambda w: (there[w], w))
+    parts = []
+    for counts in (here, there):
+        parts.append(defaultdict(int))
+        for word, k in counts.items():
+            for part in _parts(word):
+                parts[-1][part] += k
+    words, marks = _telling(here, there, share), _telling(*parts, share).keys()
+    added = sorted((w for w, k in here.items() if w in words or (
+        k > 3 * share * (k + there.get(w, 0)) and not marks.isdisjoint(_parts(w)))),
+        key=lambda w: (here[w], w))
+    common = sorted((w for w in there if w not in words), key=lambda w: (there[w], w))
     plain = b" " + b" ".join(common[-common_words:]) + b" "
     return plain, plain + b" ".join(added[-toxic_words:]) + b" "
 

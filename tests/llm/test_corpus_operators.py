@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 pytest.importorskip("rivulet.llm")
@@ -251,6 +252,21 @@ def test_quality_and_toxicity_on_held_out_labels(spark, data_root):
     assert caught[scored.toxic == 0].mean() < 0.05 and caught[scored.toxic == 1].mean() > 0.4
 
 
+def test_toxic_words_of_many_forms_are_learned():
+    rng = np.random.default_rng(4)
+
+    def texts(n, stem):  # made up: each form of the marking word is rare
+        def word():
+            return "".join(rng.choice(list("aeioustrnl"), 5))
+        return [" ".join(stem + word() if stem and i % 12 == 0 else word() for i in range(60))
+                for _ in range(n)]
+
+    dictionaries = toxicity.train_dictionaries(texts(60, "grumfbex"), texts(240, ""))
+    toxic, ordinary = (toxicity.saved_bytes(pa.array(texts(40, stem)), dictionaries)[:, 0]
+                       for stem in ("grumfbex", ""))
+    assert np.quantile(toxic, 0.1) > np.quantile(ordinary, 0.9)
+
+
 def test_scores_of_odd_rows(docs, texts, empty):
     labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
     assert site_quality.score(docs, labels).count() == len(texts)
