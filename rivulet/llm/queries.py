@@ -25,9 +25,11 @@ def tokenizer_file(name: str) -> str:
 
 
 def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shard and slot of each document in 16 shuffled shards, and its shard among 17."""
+    """Shard and slot of each document in the files of 16 shuffled shards, and its shard among 17."""
     placed = sharding.shuffle_into_shards(load(spark, tables_dir, "documents"), n_shards=16)
-    return placed.select(
+    path = scratch_path(spark, "shards")
+    sharding.write_shards(placed, path)
+    return spark.read.schema(placed.schema).parquet(path).select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1)).cast("long").alias("size"),
         F.crc32(text_or_empty("text").cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
         "shard", "slot", sharding.shard_of("doc_id", 17).alias("grown_shard"))

@@ -55,4 +55,4 @@ def shuffle_into_shards(rows: DataFrame, key: str = "doc_id", text: str = "text"
 
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write one folder ``shard=N`` per shard, its rows in slot order within each file."""
-    sharded.write.partitionBy("shard").parquet(path)
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
