@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import jaccard, line_dedup, mixing, packing, site_quality
-from rivulet.llm.common import saved
+from rivulet.llm.common import WORD, saved
 from rivulet.llm.queries import tokenizer_file
 from rivulet.tables import load
 
@@ -26,10 +26,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def without_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep only the first occurrence of lines that 10 or more documents share.
 
-    A document that loses all its text this way goes.
+    A document that has no word left this way goes.
     """
     kept = line_dedup.drop_common_lines(docs, min_docs=10, keep_first=True)
-    emptied = (F.col("n_dropped") > 0) & (F.trim("text") == "")
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(WORD)
     return (kept.where(~F.coalesce(emptied, F.lit(False))).drop("n_dropped")
             .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
 
