@@ -31,19 +31,24 @@ def decode_field(c: F.Column) -> F.Column:
 
 
 def archive_in_files(stream: DataFrame, topic: str, root: str, checkpoint: str,
-                     max_bytes: int = 5 * 1024 * 1024, writers: int = 8,
+                     max_bytes: int = 5 * 1024 * 1024, writers: int | None = None,
                      trigger: str | None = None) -> DataFrame:
     """Archive a topic's messages; returns the records of all files, as :func:`read_archive` does.
 
     In each batch, ``writers`` tasks fill one file after another; a file takes
-    no further record once it holds ``max_bytes``.  A batch has its own folder,
+    no further record once it holds ``max_bytes``.  Unless given, their number
+    follows from the bytes of the batch, so that each fills about four files.  A batch has its own folder,
     which counts once it is complete and which a replay writes anew.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         messages = batch.where(F.col("topic") == topic).withColumn("text", decode_utf8("value"))
-        lines = messages.select(
-            F.pmod(F.xxhash64("shard", "offset"), F.lit(writers)).alias("writer"), "shard", "offset",
-            F.concat_ws("|", *[encode_field(c) for c in FIELDS]).alias("value"))
+        lines = messages.select("shard", "offset", F.concat_ws(
+            "|", *[encode_field(c) for c in FIELDS]).alias("value"))
+        groups = writers
+        if groups is None:
+            total = lines.agg(F.sum(F.octet_length("value") + F.lit(1))).first()[0] or 0
+            groups = max(1, -(-total // (4 * max_bytes)))
+        lines = lines.withColumn("writer", F.pmod(F.xxhash64("shard", "offset"), F.lit(groups)))
         before = (Window.partitionBy("writer").orderBy("shard", "offset")
                   .rowsBetween(Window.unboundedPreceding, -1))
         filled = F.coalesce(F.sum(F.octet_length("value") + F.lit(1)).over(before), F.lit(0))

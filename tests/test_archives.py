@@ -58,6 +58,14 @@ def test_rolled_files_read_back_unchanged(spark, tmp_dir, max_bytes):
         assert len(files) <= 4
 
 
+def test_larger_batches_have_more_writers(spark, tmp_dir):
+    rows = [("weblogs", i % 3, i, None, None, b"x" * 20) for i in range(2_000)]
+    back = archive_in_files(_stream(spark, f"{tmp_dir}/in", [rows]), "weblogs",
+                            f"{tmp_dir}/out", f"{tmp_dir}/c", max_bytes=1_000).collect()
+    assert len(back) == 2_000
+    assert len({r.file.split("/writer=")[1].split("/")[0] for r in back}) > 8
+
+
 def test_counts_by_tag_and_batch(spark, tmp_dir):
     batches = [[("weblogs", 0, 1, "7", "a", b"x y x"), ("weblogs", 0, 2, "no", None, b"x")],
                [("weblogs", 0, 3, "5", "a", b"x "), ("other", 0, 1, "9", "a", b"x"),
