@@ -2,7 +2,7 @@
 
 Documents are tokenized in ascending id order and cut into blocks of whole
 documents.  In a block, pairs of neighbouring symbols that occur often are
-replaced by new symbols, again and again, until that hardly shortens it.  A block
+replaced by new symbols, again and again, until no pair is frequent.  A block
 keeps the remaining symbols, the pair behind each new symbol, and how many ids
 each one stands for, so any range of ids is decoded without the rest.
 
@@ -34,27 +34,35 @@ _FILE = ("shard int, first long, doc_ids array<long>, lengths array<long>, termi
 _SLOT_BITS, _SYMBOLS = 20, 1 << 24
 
 
-def repair(ids: np.ndarray, terminals: int, least: int = 12,
-           worth: float = 0.01) -> tuple[np.ndarray, np.ndarray]:
+def repair(ids: np.ndarray, terminals: int,
+           least: int = 12) -> tuple[np.ndarray, np.ndarray]:
     """Replace frequent pairs; returns the symbols and the pair of each new symbol.
 
     A round counts pairs by hash and replaces all those found at least
-    ``least`` times, from left to right where they overlap.  It ends when a
-    round removes less than ``worth`` of the symbols.
+    ``least`` times, from left to right where they overlap.  Pairs with the same
+    hash can hide each other, so a round that finds none is followed by one that
+    counts exactly; when that finds none either, no pair is frequent.
     """
     symbols, rules = ids.astype("u4"), [np.empty((0, 2), "u4")]
-    size, removed = terminals, len(symbols)
-    while len(symbols) > 1 and removed > worth * len(symbols):
+    size, exact = terminals, False
+    while len(symbols) > 1:
         pair = symbols[:-1].astype("u8") << np.uint64(32) | symbols[1:]
-        slot = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).astype("i4")
-        held = np.zeros(1 << _SLOT_BITS, "u8")
-        held[slot] = pair
+        if exact:
+            held, slot = np.unique(pair, return_inverse=True)
+        else:
+            slot = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).astype("i4")
+            held = np.zeros(1 << _SLOT_BITS, "u8")
+            held[slot] = pair
         same = held[slot] == pair
         often = np.bincount(slot[same], minlength=len(held)) >= least
         often &= np.cumsum(often) <= _SYMBOLS - size
         hit = np.flatnonzero(same & often[slot])
         if not len(hit):
-            break
+            if exact:
+                break
+            exact = True
+            continue
+        exact = False
         run = np.ones(len(hit), bool)
         run[1:] = np.diff(hit) > 1
         begin = np.maximum.accumulate(np.where(run, np.arange(len(hit)), 0))
@@ -65,7 +73,6 @@ def repair(ids: np.ndarray, terminals: int, least: int = 12,
         symbols[hit] = number[slot[hit]]
         keep = np.ones(len(symbols), bool)
         keep[hit + 1] = False
-        removed = len(hit)
         symbols = symbols[keep]
         rules.append(np.stack([held[new] >> np.uint64(32), held[new] & np.uint64(0xFFFFFFFF)],
                               axis=1).astype("u4"))
