@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import (divergence, jaccard, line_dedup, mixing, neighbours, packing, sharding,
-                         site_quality, token_files, toxicity)
+                         site_quality, source_audit, token_files, toxicity)
 from rivulet.llm.common import text_or_empty
 from rivulet.tables import load
 from rivulet.workspace import scratch_path
@@ -98,3 +98,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and each source's 200 most typical terms."""
+    return source_audit.audit(load(spark, tables_dir, "documents"), min_docs=3, top=200)
