@@ -2,6 +2,7 @@
 
 Each module holds one operator: sharding, line deduplication, packing, token
 files, distribution rules, source mixing, similarity joins, nearest
-neighbours, site-aware quality scores and toxicity scores.  ``queries`` applies
+neighbours, site-aware quality scores, toxicity scores, word-table encoding,
+source audits and spelling groups.  ``queries`` applies
 them to the named tables of a table folder.
 """

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import (divergence, jaccard, line_dedup, mixing, neighbours, packing, sharding,
-                         site_quality, source_audit, token_files, toxicity)
+                         site_quality, source_audit, token_files, toxicity, word_table)
 from rivulet.llm.common import text_or_empty
 from rivulet.tables import load
 from rivulet.workspace import scratch_path
@@ -103,3 +103,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the sources of each language differ, and each source's 200 most typical terms."""
     return source_audit.audit(load(spark, tables_dir, "documents"), min_docs=3, top=200)
+
+
+def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each text's token ids and of the text decoded from them."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    texts = word_table.decode(word_table.encode(load(spark, tables_dir, "documents"), path), path)
+    return texts.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))

@@ -8,13 +8,14 @@ characters, so common beginnings get long, telling grams and rare ones stay shor
 A change of one character touches only the grams that cover it.  If no character
 of a word is covered by more than ``k`` grams, any near word shares all but ``k``
 of its grams, and so one at least of its ``k + 1`` rarest.  Only the lists of those
-are merged: words meet where a rare gram stands at the same place, and each meeting
-is verified.
+are merged: words meet where a rare gram stands at the same place.  Most meetings end
+at a comparison of 64-bit signatures of all neighbouring letters; the rest is verified.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ from rivulet.llm.common import lower_ascii, saved
 #: Letters A-Z and the code points from U+00C0 to U+00FF.
 LETTER = "[A-Za-zÀ-ÿ]"
 _OPEN, _CLOSE = "^", "$"  # no letters, so they mark a word's ends
-_GRAMS = "word string, n long, grams array<struct<gram:string,at:int>>"
+_GRAMS = "word string, n long, sign long, grams array<struct<gram:string,at:int>>"
 
 
 def corpus_words(docs: DataFrame, min_chars: int = 7, min_count: int = 2,
@@ -43,15 +44,11 @@ def gram_dictionary(words: DataFrame, longest: int = 4, share: float = 5e-5) ->
     That is at most ``1 / share`` grams of each length, however many words there are.
     """
     marked = F.concat(F.lit(_OPEN), "word", F.lit(_CLOSE))
-    found = []
-    for size in range(2, longest):
-        grams = F.transform(F.sequence(F.lit(1), F.char_length(marked) - (size - 1)),
-                            lambda i, size=size: F.substring(marked, i, F.lit(size)))
-        found.append(words.select(F.lit(size).alias("size"), F.explode(grams).alias("gram")))
-    rows = found[0]
-    for more in found[1:]:
-        rows = rows.union(more)
-    counts = rows.groupBy("size", "gram").agg(F.count("*").alias("n"))
+    places = words.select(marked.alias("word"), F.explode(F.sequence(
+        F.lit(1), F.char_length(marked) - 1)).alias("at"))
+    counts = (places.select(F.explode(F.array_distinct(F.array([
+        F.substring("word", F.col("at"), F.lit(size)) for size in range(2, longest)]))).alias("gram"))
+              .groupBy(F.char_length("gram").alias("size"), "gram").agg(F.count("*").alias("n")))
     least = counts.groupBy("size").agg((F.sum("n") * share).alias("least"))
     return {r.gram: r.n for r in counts.join(least, "size").where("n > least").collect()}
 
@@ -76,6 +73,20 @@ def touched(grams: list[tuple[str, int]]) -> int:
     return max(cover)
 
 
+def signature(word: str, bits: dict[str, int]) -> int:
+    """64 bits, one set for each two neighbouring characters; ``bits`` remembers which.
+
+    A change of one character takes away two such pairs at most and adds two at most.
+    """
+    marked, out = _OPEN + word + _CLOSE, 0
+    for i in range(len(marked) - 1):
+        pair = marked[i:i + 2]
+        if pair not in bits:
+            bits[pair] = 1 << zlib.crc32(pair.encode()) % 64
+        out |= bits[pair]
+    return out - (1 << 64) if out >> 63 else out
+
+
 def _rarity(gram: str, frequent: dict[str, int]) -> float:
     """Expected count of a gram from its parts; the same for every word that holds it."""
     parts = [gram[i:i + 3] for i in range(len(gram) - 2)] or [gram]
@@ -88,8 +99,9 @@ def _rarity(gram: str, frequent: dict[str, int]) -> float:
 def _rare_grams(frequent: dict[str, int], longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity: dict[str, float] = {}
+        bits: dict[str, int] = {}
         for batch in batches:
-            out = []
+            out, signs = [], []
             for word in batch.column("word").to_pylist():
                 grams = grams_of(word, frequent, longest)
                 for gram, _ in grams:
@@ -97,12 +109,13 @@ def _rare_grams(frequent: dict[str, int], longest: int):
                         rarity[gram] = _rarity(gram, frequent)
                 grams.sort(key=lambda x: (rarity[x[0]], x))
                 out.append([{"gram": g, "at": i} for g, i in grams[:touched(grams) + 1]])
+                signs.append(signature(word, bits))
             if len(rarity) > 500_000:
                 rarity.clear()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("n"), pa.array(out, pa.list_(
+                [batch.column("word"), batch.column("n"), pa.array(signs, pa.int64()), pa.array(out, pa.list_(
                     pa.struct([("gram", pa.string()), ("at", pa.int32())])))],
-                names=["word", "n", "grams"])
+                names=["word", "n", "sign", "grams"])
 
     return run
 
@@ -114,19 +127,20 @@ def near_pairs(words: DataFrame, longest: int = 4) -> DataFrame:
     need ``longest`` characters, so that a near word always shares a gram.
     """
     index = words.select("word", "n").mapInArrow(_rare_grams(gram_dictionary(words, longest), longest), _GRAMS)
-    held = index.select("word", "n", F.char_length("word").alias("size"), F.explode("grams").alias("g"))
+    held = index.select("word", "n", "sign", F.char_length("word").alias("size"), F.explode("grams").alias("g"))
 
     def key(at, size):
         return F.xxhash64("g.gram", at, size)
 
     at, size = F.col("g.at"), F.col("size")
-    here = held.select(key(at, size).alias("key"), F.col("word").alias("a"), F.col("n").alias("a_n"))
+    here = held.select(key(at, size).alias("key"), F.col("word").alias("a"),
+                       F.col("n").alias("a_n"), F.col("sign").alias("a_sign"))
     # A longer word has the gram at the same place before the new character, one later after it.
     there = held.select(F.explode(F.array(key(at, size), key(at, size + 1), key(at + 1, size + 1)))
-                        .alias("key"), F.col("word").alias("b"), F.col("n").alias("b_n"))
-    same = F.char_length("a") == F.char_length("b")
-    return (here.join(there, "key").where((~same | (F.col("a") < F.col("b")))
-                                          & (F.levenshtein("a", "b", 1) == 1))
+                        .alias("key"), F.col("word").alias("b"), F.col("n").alias("b_n"), F.col("sign").alias("b_sign"))
+    alike = F.bit_count(F.col("a_sign").bitwiseXOR(F.col("b_sign"))) <= 4
+    once = (F.char_length("a") > F.char_length("b")) | (F.col("a") < F.col("b"))
+    return (here.join(there, "key").where(alike & once & (F.levenshtein("a", "b", 1) == 1))
             .select("a", "a_n", "b", "b_n").distinct())
 
 

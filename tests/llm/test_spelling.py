@@ -81,3 +81,10 @@ def test_a_change_touches_no_more_grams_than_stated():
 
 def test_empty_table(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_frequent_grams_are_counted_by_length(spark):
+    words = spark.createDataFrame([("ababab",), ("abcdef",)], "word string")
+    grams = Counter(w[i:i + k] for w in ("^ababab$", "^abcdef$") for k in (2, 3) for i in range(len(w) - k + 1))
+    found = spelling.gram_dictionary(words, 4, share=0.1)
+    assert found == {g: n for g, n in grams.items() if n > 0.1 * (14, 12)[len(g) - 2]}
