@@ -52,12 +52,17 @@ def _parts(word: bytes, size: int = 5) -> set[str]:
     return {text[i:i + size] for i in range(len(text) - size + 1)}
 
 
+def _often(k: int, other: int, share: float, times: float = 4.0) -> bool:
+    """Whether the rate behind ``k`` is ``times`` that behind ``other``, whatever the class sizes."""
+    return k * (1 - share) > times * share * other
+
+
 def _telling(here: dict, there: dict, share: float) -> dict:
     """What occurs significantly more often ``here`` than its ``share``, with its deviance."""
     found = {}
     for item, k in here.items():
         expected = (k + there.get(item, 0)) * share
-        if k >= 4 and k > 3 * expected:
+        if k >= 4 and _often(k, there.get(item, 0), share):
             found[item] = 2 * (k * np.log(k / expected) - (k - expected))
     return {item: x for item, x in found.items() if x > 25}
 
@@ -80,7 +85,7 @@ def train_dictionaries(toxic: list[str], ordinary: list[str], common_words: int
                 parts[-1][part] += k
     words, marks = _telling(here, there, share), _telling(*parts, share).keys()
     added = sorted((w for w, k in here.items() if w in words or (
-        k > 3 * share * (k + there.get(w, 0)) and not marks.isdisjoint(_parts(w)))),
+        _often(k, there.get(w, 0), share) and not marks.isdisjoint(_parts(w)))),
         key=lambda w: (here[w], w))
     common = sorted((w for w in there if w not in words), key=lambda w: (there[w], w))
     plain = b" " + b" ".join(common[-common_words:]) + b" "
