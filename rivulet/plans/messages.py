@@ -18,13 +18,15 @@ from rivulet.operators.windows import dense_index
 from rivulet.plans.latency import latency_report
 from rivulet.sources.files import read_result_logs
 from rivulet.sources.messages import (ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, decode_payload, read_change_feed,
-                                      read_envelope_stream, read_keyed_lists, read_log_stream,
-                                      read_queue, read_shards, subscribe, union_all)
+                                      read_envelope_stream, read_keyed_lists, read_queue,
+                                      read_shards, subscribe, union_all)
+from rivulet.sources.record_log import consume, read_record_log
 from rivulet.sinks.batches import read_batches, write_batch
 from rivulet.streaming import count_windows, counts, relay
 from rivulet.streaming.current_rows import apply_change_feed
 from rivulet.streaming.rolled_files import archive_in_files
 from rivulet.streaming.runner import foreach_batch, run_stream
+from rivulet.tables import table_path
 from rivulet.workspace import scratch_path
 
 MESSAGE_FILE = "message_log.parquet"
@@ -170,11 +172,12 @@ LOG_START_OFFSETS = {0: 100, 1: 0, 2: 250}
 
 
 def log_stream_from_offsets_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _paths(spark, "log-offsets")
-    s = read_log_stream(spark, tables_dir, "weblogs", LOG_START_OFFSETS, max_per_trigger=1,
-                        file_glob=MESSAGE_FILE)
-    sel = s.select("shard", "offset", decode_utf8("value").alias("text"))
-    return relay.run_to_files(spark, sel, out, ckpt)
+    """Read the web log as a consumer group of its own, 10,000 records a batch at most."""
+    last = _table(spark, tables_dir).where("topic = 'weblogs'").agg(F.max("shard")).first()[0]
+    group = scratch_path(spark, "log-group")
+    log = read_record_log(spark, table_path(tables_dir, "message_log"), "weblogs", group,
+                          shards=(last or 0) + 1, start=LOG_START_OFFSETS, max_records=10_000)
+    return consume(log.select("shard", "offset", decode_utf8("value").alias("text")), group)
 
 
 def per_second_word_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
