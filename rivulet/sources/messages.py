@@ -31,6 +31,7 @@ ENVELOPE_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
     T.StructField("event_time", T.TimestampType()),
 ])
+_LIST_END = "end of the record"
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
 
@@ -126,12 +127,15 @@ def read_queue(df: DataFrame, queue: str) -> DataFrame:
 
 
 def json_object_text(text: Column) -> Column:
-    """``text`` when it is shaped as one JSON object, else null.
+    """``text`` when it is one JSON object and nothing else, otherwise null.
 
-    Spark's JSON parsers stop after the first value, so ``{...}`` followed
-    by stray bytes would otherwise parse; such a value is not an object.
+    Spark's JSON parsers stop after the first value, so an object followed by
+    another one or by stray text would otherwise parse.  Here the text is put
+    into a list with a known end, which must then be the second element.
     """
-    whole = text.rlike("(?s)^[ \\t\\n\\r]*\\{.*\\}[ \\t\\n\\r]*\\z")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_LIST_END}"]')), "array<string>")
+    whole = ((F.size(listed) == 2) & F.element_at(listed, 1).startswith("{")
+             & text.rlike(r"^[ \t\n\r]*\{") & (F.element_at(listed, 2) == _LIST_END))
     return F.when(whole, text)
 
 
