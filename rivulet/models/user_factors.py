@@ -62,6 +62,11 @@ def _without_user(hot: np.ndarray, p: GenreParameters) -> tuple[np.ndarray, np.n
     return p.bias + hot @ p.weights[:, 0] + (np.sum(s * s, 1) - hot @ np.sum(v * v, 1)) / 2, s
 
 
+def genre_effects(genres: pa.ListArray, p: GenreParameters) -> tuple[np.ndarray, np.ndarray]:
+    """For lists of different genres: what they predict for anyone, and the factors a user's are applied to."""
+    return _without_user(_hot(genres, len(p.weights)), p)
+
+
 def _solve_users(x: np.ndarray, n: np.ndarray, target: np.ndarray, starts: np.ndarray,
                  penalty: np.ndarray) -> np.ndarray:
     """Ridge regression for each user; ``starts`` are the users' first observations."""
@@ -178,7 +183,7 @@ def predict_ratings(rows: DataFrame, model: FactorModel, user: str = "userid",
 
     @F.arrow_udf("double")
     def predicted(genres: pa.Array, params: pa.Array) -> pa.Array:
-        base, s = _without_user(_hot(genres, len(p.weights)), p)
+        base, s = genre_effects(genres, p)
         own = params.flatten().to_numpy().reshape(len(params), -1)
         return pa.array(base + own[:, 0] + np.sum(s * own[:, 1:], 1))
 
