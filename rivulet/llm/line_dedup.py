@@ -28,7 +28,7 @@ _FOUND = "doc_id long, line int, h1 long, h2 long, documents long"
 
 
 def line_hashes(docs: DataFrame, min_chars: int, doc_id: str, text: str) -> DataFrame:
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(
+    lines = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.posexplode(
         F.split(text_or_empty(text), "\n")).alias("line", "value"))
     h1, h2 = pair_hash("value")
     return (lines.withColumn("value", lower_ascii(F.btrim("value", F.lit(SPACES))))
@@ -137,7 +137,8 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     Lines are compared without white space at their ends and with A-Z in lower
     case.  A line of at least ``min_chars`` characters found in at least
     ``min_docs`` documents is dropped wherever it occurs, except for its first
-    occurrence if ``keep_first``.  Ids must be unique.  ``keep`` is a
+    occurrence if ``keep_first``.  An id must name one text: rows that repeat both
+    count as one document, and rows without an id are left out.  ``keep`` is a
     compressed bitmap, most significant bit first; lines after its end stay.
     A null or empty text is one empty line.
     """
@@ -155,7 +156,7 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
         settled = settled.where(F.struct("doc_id", "line") != F.col("first"))
     dropped = found.where("h1 is null").select("doc_id", "line").union(
         settled.select("doc_id", "line"))
-    return (dropped.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
+    return (dropped.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
             .select("doc_id", F.size("lines").cast("long").alias("n_dropped"),
                     _bitmap("lines").alias("keep")))
 
@@ -165,13 +166,14 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
                       text: str = "text") -> DataFrame:
     """``docs`` with the kept lines as ``text``, plus ``n_dropped``.
 
-    See :func:`keep_bitmaps`.  A null text stays null; a column already named
-    ``n_dropped`` is replaced.
+    See :func:`keep_bitmaps`.  A null text stays null, a row without an id keeps all
+    its lines, and a column already named ``n_dropped`` is replaced.
     """
     # Written first, so that no task needs two Python workers at once.
     marks = saved(keep_bitmaps(docs, min_docs, min_chars, keep_first, doc_id, text), "bitmaps")
     marks = marks.select(F.struct("doc_id", "n_dropped", "keep").alias("mark"))
     columns = [_kept_text(F.col(text), F.col("mark.keep")).alias(c) if c == text else F.col(c)
                for c in docs.columns if c != "n_dropped"]
-    return (docs.join(marks, docs[doc_id] == F.col("mark.doc_id"), "left")
+    # Merged at every size: the bitmaps grow with the input, and so would a broadcast.
+    return (docs.join(marks.hint("merge"), docs[doc_id] == F.col("mark.doc_id"), "left")
             .select(*columns, F.coalesce("mark.n_dropped", F.lit(0)).alias("n_dropped")))
