@@ -81,6 +81,8 @@ def recommend_films(ratings: DataFrame, movies: DataFrame, model_root: str, k: i
         F.col("user").alias("userid"), "rank", F.col("item").alias("movieid"), F.col("value").alias("predicted"))
 
 
-def recommend_films_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten unseen films for every user of the rating log, from a new model."""
-    return recommend_films(*load_inputs(spark, tables_dir), scratch_path(spark, "taste-model"))
+def recommend_films_from_tables(spark: SparkSession, tables_dir: str,
+                                model_root: str | None = None) -> DataFrame:
+    """Ten unseen films for every user; the model in ``model_root``, if given, is carried on."""
+    return recommend_films(*load_inputs(spark, tables_dir),
+                           model_root or scratch_path(spark, "taste-model"))
