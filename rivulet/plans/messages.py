@@ -23,7 +23,9 @@ from rivulet.sources.messages import (ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, decode_
 from rivulet.sources.record_log import consume, read_record_log
 from rivulet.sinks.batches import read_batches, write_batch
 from rivulet.streaming import count_windows, counts, relay
+from rivulet.streaming.alerts import reading_alerts
 from rivulet.streaming.current_rows import apply_change_feed
+from rivulet.streaming.log_hours import close_log_hours
 from rivulet.streaming.rolled_files import archive_in_files
 from rivulet.streaming.runner import foreach_batch, run_stream
 from rivulet.tables import table_path
@@ -168,18 +170,36 @@ def union_topics_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relay.run_to_files(spark, union_all(one("weblogs"), one("task_queue")), out, ckpt)
 
 
+def _log(spark: SparkSession, tables_dir: str, topic: str, group: str,
+         start: dict[int, int] | None = None) -> DataFrame:
+    """One topic of the stored log in offset order, 10,000 records a batch at most."""
+    last = _table(spark, tables_dir).where(F.col("topic") == topic).agg(F.max("shard")).first()[0]
+    return read_record_log(spark, table_path(tables_dir, "message_log"), topic, group,
+                           shards=(last or 0) + 1, start=start, max_records=10_000)
+
+
 LOG_START_OFFSETS = {0: 100, 1: 0, 2: 250}
 
 
 def log_stream_from_offsets_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the web log as a consumer group of its own, 10,000 records a batch at most."""
-    last = _table(spark, tables_dir).where("topic = 'weblogs'").agg(F.max("shard")).first()[0]
     group = scratch_path(spark, "log-group")
-    log = read_record_log(spark, table_path(tables_dir, "message_log"), "weblogs", group,
-                          shards=(last or 0) + 1, start=LOG_START_OFFSETS, max_records=10_000)
+    log = _log(spark, tables_dir, "weblogs", group, LOG_START_OFFSETS)
     return consume(log.select("shard", "offset", decode_utf8("value").alias("text")), group)
 
 
+def close_log_hours_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    group = scratch_path(spark, "log-hours")
+    return close_log_hours(_log(spark, tables_dir, "weblogs", group), f"{group}/out",
+                           f"{group}/checkpoint", trigger="0 seconds")
+
+
+def device_alerts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    group = scratch_path(spark, "device-alerts")
+    readings = read_shards(_log(spark, tables_dir, "device_feed", group), "device_feed", DEVICE_SCHEMA)
+    return consume(reading_alerts(readings), group)
+
+
 def per_second_word_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _paths(spark, "second-words")
     return counts.per_second_word_counts(_stream(spark, tables_dir), "weblogs", out, ckpt)
@@ -277,6 +297,27 @@ def rolling_message_files_from_tables(spark: SparkSession, tables_dir: str) -> D
     out, ckpt = _paths(spark, "rolled-files")
     return archive_in_files(_stream(spark, tables_dir), "weblogs", out, ckpt)
 
+
+CLOSE_LOG_HOURS_SQL = """
+WITH messages AS (
+  SELECT shard, "offset", any_value(tag) AS tag, any_value(event_time) AS event_time
+  FROM message_log WHERE topic = 'weblogs' GROUP BY ALL
+), seen AS (
+  SELECT *, date_trunc('hour', event_time) AS hour_start,
+         max(event_time) OVER (PARTITION BY shard ORDER BY "offset"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+         max(event_time) OVER (PARTITION BY shard) AS newest
+  FROM messages
+), judged AS (
+  SELECT *, coalesce(before >= hour_start + INTERVAL 70 MINUTE, false) AS is_late,
+         newest >= hour_start + INTERVAL 70 MINUTE AS closed
+  FROM seen
+)
+SELECT shard, hour_start, tag, count(*) FILTER (NOT is_late) AS messages,
+       count(*) FILTER (is_late) AS late, closed
+FROM judged GROUP BY shard, hour_start, tag, closed
+"""
+
 PER_SECOND_RECORD_COUNTS_SQL = """
 SELECT topic, date_trunc('second', event_time) AS window_start, count(*) AS records
 FROM message_log GROUP BY 1, 2
