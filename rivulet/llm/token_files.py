@@ -42,21 +42,29 @@ def repair(ids: np.ndarray, terminals: int,
     ``least`` times, from left to right where they overlap.  Pairs with the same
     hash can hide each other, so a round that finds none is followed by one that
     counts exactly; when that finds none either, no pair is frequent.
+
+    Only a replacement makes new pairs, and only next to itself; all others can
+    just become rarer.  So a place whose pair is rare is looked at again only when
+    a neighbour was replaced.
     """
     symbols, rules = ids.astype("u4"), [np.empty((0, 2), "u4")]
-    size, exact = terminals, False
-    while len(symbols) > 1:
-        pair = symbols[:-1].astype("u8") << np.uint64(32) | symbols[1:]
+    places, size, exact = np.arange(len(symbols) - 1), terminals, False
+    while len(places):
+        pair = symbols[places].astype("u8") << np.uint64(32) | symbols[places + 1]
         if exact:
             held, slot = np.unique(pair, return_inverse=True)
         else:
-            slot = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).astype("i4")
-            held = np.zeros(1 << _SLOT_BITS, "u8")
+            bits = min(_SLOT_BITS, max(8, len(places).bit_length()))
+            slot = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype("i8")
+            held = np.zeros(1 << bits, "u8")
             held[slot] = pair
+        maybe = (np.bincount(slot, minlength=len(held)) >= least)[slot]
+        places, pair, slot = places[maybe], pair[maybe], slot[maybe]
         same = held[slot] == pair
         often = np.bincount(slot[same], minlength=len(held)) >= least
         often &= np.cumsum(often) <= _SYMBOLS - size
-        hit = np.flatnonzero(same & often[slot])
+        chosen = same & often[slot]
+        hit, slot = places[chosen], slot[chosen]
         if not len(hit):
             if exact:
                 break
@@ -66,14 +74,16 @@ def repair(ids: np.ndarray, terminals: int,
         run = np.ones(len(hit), bool)
         run[1:] = np.diff(hit) > 1
         begin = np.maximum.accumulate(np.where(run, np.arange(len(hit)), 0))
-        hit = hit[(np.arange(len(hit)) - begin) % 2 == 0]
+        apart = (np.arange(len(hit)) - begin) % 2 == 0
+        hit, slot = hit[apart], slot[apart]
         new = np.flatnonzero(often)
         number = np.zeros(len(held), "u4")
         number[new] = size + np.arange(len(new))
-        symbols[hit] = number[slot[hit]]
-        keep = np.ones(len(symbols), bool)
+        symbols[hit] = number[slot]
+        keep, look = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
         keep[hit + 1] = False
-        symbols = symbols[keep]
+        look[places] = look[hit] = look[np.maximum(hit, 1) - 1] = True
+        symbols, places = symbols[keep], np.flatnonzero(look[keep][:-1])
         rules.append(np.stack([held[new] >> np.uint64(32), held[new] & np.uint64(0xFFFFFFFF)],
                               axis=1).astype("u4"))
         size += len(new)
@@ -103,6 +113,17 @@ def expand(symbols: np.ndarray, rules: np.ndarray, terminals: int) -> np.ndarray
     return symbols
 
 
+def expand_all(symbols: np.ndarray, rules: np.ndarray, spans: np.ndarray, terminals: int) -> np.ndarray:
+    """The ids behind a whole block, each rule's ids being worked out once."""
+    table = np.concatenate([np.arange(terminals, dtype="u4"), expand(
+        np.arange(terminals, terminals + len(rules), dtype="u4"), rules, terminals)])
+    sizes = np.concatenate([np.ones(terminals, "i8"), spans])
+    starts = np.cumsum(sizes) - sizes
+    length = sizes[symbols]
+    ends = np.cumsum(length)
+    return table[np.repeat(starts[symbols] - ends + length, length) + np.arange(length.sum())]
+
+
 def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = len(row["symbols"]) // 3
     symbols = (np.frombuffer(row["symbols"], "<u2", n).astype("u4")
@@ -184,8 +205,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                symbols, rules, _ = _unpack(row)
-                ids = expand(symbols, rules, row["terminals"]).astype("<u4").tobytes()
+                ids = expand_all(*_unpack(row), row["terminals"]).astype("<u4").tobytes()
                 lengths = np.asarray(row["lengths"])
                 ends = np.cumsum(lengths)
                 yield pa.RecordBatch.from_arrays(
