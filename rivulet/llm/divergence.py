@@ -2,9 +2,10 @@
 
 Two histograms describe a text: its character classes, and which of the common
 words of a few languages it uses, with all its other words as one more class, so
-that a text without any common word is far from every language.  A language's reference is the sum of the
-histograms of all documents in that language.  A text whose Jensen-Shannon
-distance to the nearest reference is too large doesn't read like any of them.
+that a text without any common word is far from every language.  A language's
+reference is the sum of the histograms of all documents in that language, if there
+are enough of them.  A text whose Jensen-Shannon distance to the nearest reference
+is too large doesn't read like any of them.
 Short texts have rough histograms, so only longer ones are judged.
 """
 
@@ -114,31 +115,42 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2))
 
 
-def language_references(measures: DataFrame, lang: str = "lang") -> DataFrame:
-    """``lang, classes, words``: the summed histograms of each language as shares."""
+def language_references(measures: DataFrame, lang: str = "lang", min_docs: int = 20,
+                        min_words: int = 1000) -> DataFrame:
+    """``lang, classes, words``: the summed histograms of each language as shares.
+
+    A language with fewer than ``min_docs`` documents or ``min_words`` words gives no
+    reference: a few odd texts under a name of their own would otherwise vouch for
+    themselves.
+    """
     def total(name: str, width: int) -> Column:
         return F.array(*[F.sum(F.col(name)[i]).cast("double") for i in range(width)])
     return (measures.where(F.col(lang).isNotNull()).groupBy(lang)
-            .agg(total("classes", len(_CLASSES)).alias("classes"),
+            .agg(F.count("*").alias("docs"), F.sum("n_words").alias("n_words"),
+                 total("classes", len(_CLASSES)).alias("classes"),
                  total("words", len(set(COMMON_WORDS)) + 1).alias("words"))
+            .where((F.col("docs") >= min_docs) & (F.col("n_words") >= min_words))
             .select(lang, _shares(F.col("classes")).alias("classes"),
                     _shares(F.col("words")).alias("words")))
 
 
 def judge(docs: DataFrame, max_class_distance: float = 0.27, max_word_distance: float = 0.3,
           min_words: int = 50, doc_id: str = "doc_id", text: str = "text",
-          lang: str = "lang") -> DataFrame:
+          lang: str = "lang", min_reference_docs: int = 20,
+          min_reference_words: int = 1000) -> DataFrame:
     """``doc_id``, the statistics, ``class_distance``, ``word_distance`` and ``diverges``.
 
     Distances are those to the nearest language reference, by their sum.  A
     document of at least ``min_words`` words diverges when either distance is
-    above its limit; shorter ones never do.  Documents without a language are
-    judged too but add to no reference; without any reference, distances are
-    null and nothing diverges.  Other columns are ignored.
+    above its limit; shorter ones never do.  Documents without a language, or in
+    one with fewer than ``min_reference_docs`` documents or ``min_reference_words``
+    words, are judged too but add to no reference; without any reference, distances
+    are null and nothing diverges.  Other columns are ignored.
     """
     measures = saved(measured(docs, text, (doc_id, lang)), "measures")
     # One row per language; collected into a single row that joins every document.
-    references = language_references(measures, lang).agg(
+    references = language_references(
+        measures, lang, min_reference_docs, min_reference_words).agg(
         F.collect_list(F.struct("classes", "words")).alias("references"))
     classes, words = _shares(F.col("classes")), _shares(F.col("words"))
     distances = F.transform("references", lambda r: F.struct(
