@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rivulet.llm.common import WORD, saved, text_or_empty
 
 HASH_BITS, LEVEL_BITS = 60, 12
+_SPREAD = 64
 
 
 def words(text: str = "text") -> Column:
@@ -51,7 +52,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float,
 
 def mix(docs: DataFrame, size: Column | None = None, source: str = "source",
         key: str = "doc_id", weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
-        most: float = 2.0, seed: int = 0) -> DataFrame:
+        most: float = 2.0, seed: int = 0, max_broadcast: int = 8 << 20) -> DataFrame:
     """All columns of ``docs`` plus ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``copies`` says how often the mix takes a document (0 to ``most``, rounded
@@ -60,6 +61,10 @@ def mix(docs: DataFrame, size: Column | None = None, source: str = "source",
     last, and a null source is a source of its own.  ``size`` defaults to the
     number of words.  The same input and seed give the same copies.  Columns
     of the input that have the name of an added one are replaced.
+
+    Each source's plan is sent to all executors if all plans together take no more
+    than about ``max_broadcast`` bytes; otherwise documents are joined to them, with
+    every source spread over many tasks.  The result is the same.
     """
     size = words() if size is None else size
     place = F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit((1 << HASH_BITS) - 1))
@@ -68,16 +73,25 @@ def mix(docs: DataFrame, size: Column | None = None, source: str = "source",
     sizes = slim.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = saved(source_targets(sizes, weights, share, most), "targets")
 
+    held = targets.agg(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + 100)).first()[0] or 0
+
+    def by_source(rows: DataFrame, plans: DataFrame, name: str) -> DataFrame:
+        same = rows.source.eqNullSafe(F.col(name))
+        if held <= max_broadcast:
+            return rows.join(F.broadcast(plans), same)
+        part = F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1)))
+        return rows.join(plans.withColumn("part", part), same & (F.col("place") % _SPREAD == F.col("part")))
+
     times = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
     cut = (targets.withColumn("times", times)
            .select("source", F.lit(0).cast("long").alias("cut"),
-                   (F.col("target") - F.col("times") * F.col("source_size")).alias("need")))
+                   (F.col("target") - F.col("times") * F.col("source_size")).alias("need"))
+           .where("need > 0"))
     by_place = (Window.partitionBy("source").orderBy("bucket")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for bits in range(HASH_BITS - LEVEL_BITS, -1, -LEVEL_BITS):
         c = cut.withColumnRenamed("source", "s")
-        inside = slim.join(c, slim.source.eqNullSafe(c.s)
-                           & (F.shiftright("place", bits + LEVEL_BITS) == c.cut))
+        inside = by_source(slim, c, "s").where(F.shiftright("place", bits + LEVEL_BITS) == F.col("cut"))
         cut = (inside.groupBy("source", "need", F.shiftright("place", bits).alias("bucket"))
                .agg(F.sum("size").alias("n"))
                .withColumn("upto", F.sum("n").over(by_place))
@@ -94,6 +108,6 @@ def mix(docs: DataFrame, size: Column | None = None, source: str = "source",
     rows = docs.select(F.struct(*kept).alias("doc"), F.col(source).alias("source"),
                        size.alias("size"), place.alias("place"))
     extra = F.coalesce(F.col("place") < F.col("plan.below"), F.lit(False)).cast("int")
-    return (rows.join(plan, rows.source.eqNullSafe(F.col("plan.name")))
+    return (by_source(rows, plan, "plan.name")
             .select("doc.*", "size", "plan.source_size", "plan.target",
                     (F.coalesce(F.col("plan.times"), F.lit(0)) + extra).cast("int").alias("copies")))
