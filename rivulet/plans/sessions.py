@@ -22,13 +22,11 @@ def compact_seconds(time: str) -> F.Column:
     return F.when(valid_compact_time(time) & (second < 60), F.unix_seconds(moment))
 
 
-def search_sessions(log: DataFrame, pause_seconds: int = 1800) -> DataFrame:
-    """One row per session of a query log ``user, time, query``.
+def queries_in_sessions(log: DataFrame, pause_seconds: int = 1800) -> DataFrame:
+    """``user, hour, at, query, start``: every cleaned query with the start of its session.
 
-    Queries are cleaned as for phrase popularity; repeats of a query in the
-    same second count once.  A session ends where more than ``pause_seconds``
-    pass until the user's next query.  Of several queries in its first (last)
-    second, the smallest (greatest) is the first (last) query.
+    Times are epoch seconds and ``hour`` counts hours since the epoch.  See
+    :func:`search_sessions` for what a session is.
     """
     rows = (log.where(~is_url_or_blank("query"))
             .select("user", compact_seconds("time").alias("at"), fold_case("query").alias("query"))
@@ -50,7 +48,18 @@ def search_sessions(log: DataFrame, pause_seconds: int = 1800) -> DataFrame:
              .select(F.col("user").alias("u"), F.col("hour").alias("h"), "carried"))
 
     placed = rows.join(hours, rows.user.eqNullSafe(hours.u) & (rows.hour == hours.h))
-    return (placed.groupBy("user", F.coalesce("start", "carried").alias("start"))
+    return placed.select("user", "hour", "at", "query", F.coalesce("start", "carried").alias("start"))
+
+
+def search_sessions(log: DataFrame, pause_seconds: int = 1800) -> DataFrame:
+    """One row per session of a query log ``user, time, query``.
+
+    Queries are cleaned as for phrase popularity; repeats of a query in the
+    same second count once.  A session ends where more than ``pause_seconds``
+    pass until the user's next query.  Of several queries in its first (last)
+    second, the smallest (greatest) is the first (last) query.
+    """
+    return (queries_in_sessions(log, pause_seconds).groupBy("user", "start")
             .agg(F.max("at").alias("end"), F.count("*").alias("queries"),
                  F.count_distinct("query").alias("distinct_queries"),
                  F.min(F.struct("at", "query")).alias("first"),
