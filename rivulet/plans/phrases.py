@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import (extract_hour, fold_case, is_url_or_blank, ngrams,
                                     valid_compact_time, words)
+from rivulet.operators.frequent import frequent_values
 from rivulet.operators.scores import above_threshold, score_profile
 from rivulet.sinks.files import write_delimited
 from rivulet.sources.files import read_delimited
@@ -218,3 +219,19 @@ def phrase_popularity_sql_from_tables(spark: SparkSession, tables_dir: str) -> D
 
 HOURLY_QUERY_VOLUME_SQL = "SELECT hour, count(*) AS queries, count(DISTINCT \"user\") AS users FROM (" + \
     CLEAN_QUERIES_SQL + ") GROUP BY hour"
+
+
+def frequent_searches(log: DataFrame, one_in: int = 200) -> DataFrame:
+    """``hour, query, count, total``: cleaned queries that are at least one in ``one_in`` of their hour of day."""
+    return frequent_values(clean_queries(log), "hour", "query", one_in)
+
+
+def frequent_searches_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frequent_searches(_log(spark, tables_dir))
+
+
+FREQUENT_SEARCHES_SQL = "WITH c AS (" + CLEAN_QUERIES_SQL + """)
+SELECT hour, query, count(*) AS count, any_value(total) AS total
+FROM (SELECT *, count(*) OVER (PARTITION BY hour) AS total FROM c)
+GROUP BY hour, query HAVING count(*) * 200 >= any_value(total)
+"""
