@@ -15,14 +15,14 @@ It stops after ``iterations`` steps, or after the first step whose change
 The gradient is linear in ``w``: ``Xᵀ(Xw − y) = (XᵀX)w − Xᵀy``.  With few
 features the job therefore reads the data once, computing ``XᵀX``, ``Xᵀy``
 and ``n`` in one aggregate with partial aggregation, and runs the steps on
-those ``d × d`` sums.  With many features it runs one aggregate per step
-over the persisted rows instead.
+those ``d × d`` sums.  For many features, :mod:`rivulet.models.wide_linear` runs
+one aggregate per step instead.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -128,13 +128,19 @@ def fit_linear_gd(df: DataFrame, num_features: int, iterations: int = 100, step:
 def descend(n: int, xx: np.ndarray, xy: np.ndarray, iterations: int = 100, step: float = 1.0,
             reg: str = "l2", reg_param: float = 0.01) -> np.ndarray:
     """Gradient descent on ``n`` rows given by their sums ``XᵀX`` and ``Xᵀy``."""
-    reg = (reg or "none").lower()
-    w = np.zeros(len(xy))
     if n == 0:
-        return w
+        return np.zeros(len(xy))
+    return steps_down(lambda w: (xx @ w - xy) / n, len(xy), iterations, step, reg, reg_param)
+
+
+def steps_down(gradient: Callable[[np.ndarray], np.ndarray], d: int, iterations: int, step: float,
+               reg: str, reg_param: float) -> np.ndarray:
+    """Follow ``gradient`` from zero for ``iterations`` steps or until weights hardly change."""
+    reg = (reg or "none").lower()
+    w = np.zeros(d)
     for t in range(1, iterations + 1):
         eta = step / math.sqrt(t)
-        new = _step(w, (xx @ w - xy) / n, eta, reg, reg_param)
+        new = _step(w, gradient(w), eta, reg, reg_param)
         delta = np.linalg.norm(new - w)
         w = new
         if delta < 0.001 * max(np.linalg.norm(w), 1.0):
