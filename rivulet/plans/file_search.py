@@ -39,6 +39,9 @@ def word_weights(lines: DataFrame) -> DataFrame:
 def _best_files(k: int):
     """Score a block of searches against a block of files."""
     def run(searches: pa.Table, weights: pa.Table) -> pa.Table:
+        if not len(searches) or not len(weights):  # none of these files' words is searched for
+            return pa.table({"query": pa.array([], "string"), "place": pa.array([], "int64"),
+                             "score": pa.array([], "float64")})
         weights = weights.sort_by("word")
         files, file = np.unique(weights.column("place").to_numpy(), return_inverse=True)
         weight = weights.column("weight").to_numpy()
@@ -91,7 +94,8 @@ def search_files(log: DataFrame, lines: DataFrame, k: int = 10, searches_at_once
     if not file_parts or not parts:
         return searches.sparkSession.createDataFrame([], "query STRING, rank INT, file_name STRING, score DOUBLE")
 
-    part = F.pmod(F.xxhash64("query"), F.lit(parts)).alias("part")
+    # Both sides' block numbers need the same type, or equal ones would go to different tasks.
+    part = F.pmod(F.xxhash64("query"), F.lit(parts)).cast("int").alias("part")
     left = searches.select("query", "words", part, F.explode(
         F.sequence(F.lit(0), F.lit(file_parts - 1))).alias("file_part"))
     right = weights.join(names, "file_name").select(

@@ -46,7 +46,13 @@ def test_file_search_is_the_same_in_small_blocks(spark, sf_small):
     log, lines = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("query_log", "corpus_lines"))
     lines = lines.selectExpr("concat(file_name, '-', byte_offset % 7) AS file_name", "value")
     whole = rows_of(search_files(log, lines))
-    assert whole and same_rows(rows_of(search_files(log, lines, searches_at_once=300, files_at_once=4)), whole)
+    # Small shuffles must stay in several partitions, as large ones do.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        blocks = rows_of(search_files(log, lines, searches_at_once=300, files_at_once=4))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert whole and same_rows(blocks, whole)
     assert rows_of(search_files(log.limit(0), lines)) == rows_of(search_files(log, lines.limit(0))) == []
 
 
