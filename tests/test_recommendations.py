@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rivulet.models.persistence import load_latest
-from rivulet.operators.best_products import best_products
+from rivulet.operators.best_products import _search, best_products
 from rivulet.plans.features import load_inputs
 from rivulet.plans.recommendations import recommend_films
 
@@ -35,6 +37,18 @@ def test_equals_a_search_of_all_pairs(spark, at_once):
         assert [v for *_, v in sorted(got[u])] == pytest.approx([-v for v, _ in best])
 
 
+def test_items_with_equal_factors_are_searched_together():
+    rng = np.random.default_rng(1)
+    factors = rng.normal(size=(5, 3))[rng.integers(0, 5, 200_000)]
+    users = pa.RecordBatch.from_pydict({
+        "user": np.arange(1024), "params": list(rng.normal(size=(1024, 4))), "seen": [[7]] * 1024,
+        "best": pa.array([[]] * 1024, pa.list_(pa.struct([("value", pa.float64()), ("item", pa.int64())])))})
+    start = time.process_time()
+    found, = _search(np.arange(200_000), np.linspace(0.001, 0, 200_000), factors, 10)(iter([users]))
+    assert time.process_time() - start < 6
+    assert set(found["best"].value_lengths().to_pylist()) == {10}
+
+
 def test_recommends_better_films_that_are_unseen(spark, sf_small, tmp_dir):
     ratings, movies = load_inputs(spark, sf_small)
     got = defaultdict(list)
