@@ -99,18 +99,43 @@ def _fit_piece(batch: pa.RecordBatch, p: GenreParameters, penalty: np.ndarray):
     return users, own, hot, n, y - base - np.sum(x * own, 1), s
 
 
+def _list_sums(hot: np.ndarray, values: np.ndarray) -> Iterator[tuple[bytes, np.ndarray]]:
+    """The sum of ``values`` over each different row of ``hot``, which is named by its bits."""
+    bits = np.packbits(hot.astype(bool), axis=1)
+    names, which = np.unique(bits.view(f"V{bits.shape[1]}").ravel(), return_inverse=True)
+    order = np.argsort(which, kind="stable")
+    sums = np.add.reduceat(values[order], np.searchsorted(which[order], np.arange(len(names))))
+    return zip((name.tobytes() for name in names), sums)
+
+
 def _equations(p: GenreParameters, penalty: np.ndarray):
-    """Sums of one Gauss-Newton step for bias and genres, by position."""
+    """Sums of one Gauss-Newton step for bias and genres, by position.
+
+    With the genres of an observation given, its slopes are linear in ``(1, v_u)``.  So the
+    products of these few numbers are added up for each genre list, and only their sums
+    are spread over the equations of the list's genres.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        genres, width = p.weights.shape
         size = 1 + p.weights.size
         left, right = np.zeros((size, size)), np.zeros(size)
+        lists: dict[bytes, np.ndarray] = {}
         for batch in _pieces(batches):
-            _, own, hot, n, error, s = _fit_piece(batch, p, penalty)
-            slope = np.ones((*hot.shape, p.weights.shape[1]))
-            slope[:, :, 1:] = (own[:, 1:] + s)[:, None, :] - p.weights[None, :, 1:]
-            j = np.column_stack([np.ones(len(n)), (slope * hot[:, :, None]).reshape(len(n), -1)])
-            left += (j * n[:, None]).T @ j
-            right += j.T @ (n * error)
+            _, own, hot, n, error, _ = _fit_piece(batch, p, penalty)
+            z = np.column_stack([np.ones(len(n)), own[:, 1:]])
+            products = (z * n[:, None])[:, :, None] * np.column_stack([z, error])[:, None, :]
+            for name, sums in _list_sums(hot, products.reshape(len(n), -1)):
+                lists[name] = lists[name] + sums if name in lists else sums
+        for name, sums in lists.items():
+            listed = np.flatnonzero(np.unpackbits(np.frombuffer(name, "u1"), count=genres))
+            v = p.weights[listed, 1:]
+            slope = np.tile(np.eye(width), (len(listed), 1, 1))
+            slope[:, 1:, 0] = v.sum(0) - v
+            slope = np.concatenate([np.eye(1, width), slope.reshape(-1, width)])
+            at = np.append(0, (1 + listed[:, None] * width + np.arange(width)).ravel())
+            sums = sums.reshape(width, width + 1)
+            left[np.ix_(at, at)] += slope @ sums[:, :-1] @ slope.T
+            right[at] += slope @ sums[:, -1]
         values = np.append(left.ravel(), right)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)],
                                          names=["at", "value"])

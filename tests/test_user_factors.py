@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.models.user_factors import fit_user_factors, predict_ratings
+from rivulet.models.user_factors import GenreParameters, _equations, fit_user_factors, predict_ratings
 
 GENRES, SCHEMA = 6, "userid string, genre_indexes array<int>, rating double"
 
@@ -55,3 +58,19 @@ def test_rows_without_user_or_rating(spark):
     rows = spark.createDataFrame([(None, [0], 1.0), ("a", [0], None)], SCHEMA)
     model = fit_user_factors(rows, 1, factors=2, steps=1)
     assert model.users.count() == 0 and np.isfinite(model.genres.weights).all()
+
+
+def test_work_of_a_rating_does_not_grow_with_the_vocabulary():
+    def peak(genres: int) -> int:
+        rng = np.random.default_rng(1)
+        seen = [[{"genres": [int(g)], "n": 1.0, "total": 3.0} for g in rng.integers(0, genres, 10)] for _ in range(1500)]
+        kind = pa.list_(pa.struct([("genres", pa.list_(pa.int32())), ("n", pa.float64()), ("total", pa.float64())]))
+        batch = pa.RecordBatch.from_arrays([pa.array(range(1500)), pa.array(seen, kind)], names=["user", "seen"])
+        p = GenreParameters(3.0, rng.normal(size=(genres, 11)))
+        tracemalloc.start()
+        list(_equations(p, np.ones(11))(iter([batch])))
+        top = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return top
+
+    assert peak(60) < 2.5 * peak(10)
