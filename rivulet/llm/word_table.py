@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import os
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -25,7 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import saved, slices
+from rivulet.llm.common import slices
+from rivulet.workspace import scratch_path
 
 #: Words are dealt into so many buckets; that many tasks at most share the encoding.
 BUCKETS = 1024
@@ -136,7 +138,7 @@ def _encode_words(path: str):
 
 
 def _assemble(doc_id: str, kind: pa.DataType):
-    """Put ids in the place of word numbers; a block's positions come first, then its buckets in order."""
+    """Put ids in the place of a block's word numbers, which count its buckets' words in order."""
     def documents(block: dict, parts: list[dict]) -> pa.RecordBatch:
         sizes = np.concatenate([np.zeros(0, "i8"), *(_unpack(p["sizes"]).astype("i8") for p in parts)])
         ids = np.concatenate([np.zeros(0, "<u4"), *(_unpack(p["data"]) for p in parts)])
@@ -151,23 +153,24 @@ def _assemble(doc_id: str, kind: pa.DataType):
         return pa.RecordBatch.from_arrays([pa.array(block["ids"], kind), pa.array(np.diff(edges) // 4),
                                            texts.cast(pa.binary())], names=[doc_id, "n_tokens", "ids"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, parts = None, []
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                if row["bucket"] >= 0:
-                    parts.append(row)
-                    continue
-                if block:
-                    yield documents(block, parts)
-                block, parts = row, []
-        if block:
-            yield documents(block, parts)
+    def run(blocks: pa.Table, words: pa.Table) -> pa.Table:
+        parts = sorted(words.to_pylist(), key=lambda part: part["bucket"])
+        return pa.Table.from_batches([documents(block, parts) for block in blocks.to_pylist()])
 
     return run
 
 
+def _filed(blocks: DataFrame) -> DataFrame:
+    """Write blocks once, in files by block, so that ids can join them where they lie."""
+    spark = blocks.sparkSession
+    name = f"blocks_{uuid.uuid4().hex}"
+    (blocks.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
+     .option("path", scratch_path(spark, "blocks")).saveAsTable(name))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files stay, as they have a path of their own
+    return table
+
+
 def encode(docs: DataFrame, tokenizer: str, block_bytes: int = 16 << 20, doc_id: str = "doc_id",
            text: str = "text") -> DataFrame:
     """``doc_id, n_tokens, ids`` of every whole text, ids as little-endian unsigned 32-bit numbers.
@@ -183,15 +186,14 @@ def encode(docs: DataFrame, tokenizer: str, block_bytes: int = 16 << 20, doc_id:
     field = docs.schema[doc_id].dataType
     name, kind = field.simpleString(), to_arrow_type(field)
     # Written once, so that positions and words stay in step when a lost task runs again.
-    blocks = saved(docs.select(doc_id, text).mapInArrow(
+    blocks = _filed(docs.select(doc_id, text).mapInArrow(
         _cut(doc_id, text, block_bytes, kind),
-        f"block string, bucket int, sizes binary, data binary, ids array<{name}>, counts binary"), "blocks")
+        f"block string, bucket int, sizes binary, data binary, ids array<{name}>, counts binary"))
     words = (blocks.where("bucket >= 0").select("block", "bucket", "sizes", "data")
              .repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(_encode_words(tokenizer), "block string, bucket int, sizes binary, data binary"))
-    return (blocks.where("bucket < 0").unionByName(words, allowMissingColumns=True)
-            .repartition("block").sortWithinPartitions("block", "bucket")
-            .mapInArrow(_assemble(doc_id, kind), f"{doc_id} {name}, n_tokens long, ids binary"))
+    return blocks.where("bucket < 0").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
+        _assemble(doc_id, kind), f"{doc_id} {name}, n_tokens long, ids binary")
 
 
 def pieces(tokenizer: str) -> list[bytes]:

@@ -54,3 +54,11 @@ def test_decoding_ids_that_form_no_text(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert word_table.decode(word_table.encode(empty, PATH), PATH).collect() == []
+
+
+def test_positions_of_words_are_not_shuffled(spark):
+    docs = spark.createDataFrame([(1, "a word"), (2, None), (3, "a  word\n")], "doc_id long, text string")
+    encoded = word_table.encode(docs, PATH)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("FileScan")[0]  # the first scan reads the positions
+    assert sorted((r.doc_id, r.n_tokens) for r in encoded.collect())[1] == (2, 0)
