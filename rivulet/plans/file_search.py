@@ -19,8 +19,8 @@ from rivulet.plans.phrases import LOWER_QUERY, clean_queries
 from rivulet.tables import load
 from rivulet.workspace import stored
 
-#: Scores held at once by a task.
-_CELLS = 1 << 22
+#: Scores held at once by a task.  If every file has a word of every search, ranking takes about ten times their size.
+_CELLS = 1 << 18
 
 
 def word_weights(lines: DataFrame) -> DataFrame:
@@ -43,7 +43,8 @@ def _best_files(k: int):
             return pa.table({"query": pa.array([], "string"), "place": pa.array([], "int64"),
                              "score": pa.array([], "float64")})
         weights = weights.sort_by("word")
-        files, file = np.unique(weights.column("place").to_numpy(), return_inverse=True)
+        files = np.sort(pc.unique(weights.column("place")).to_numpy())
+        file = np.searchsorted(files, weights.column("place").to_numpy()).astype("i4")
         weight = weights.column("weight").to_numpy()
         runs = pc.run_end_encode(weights.column("word").combine_chunks())
         ends = runs.run_ends.to_numpy().astype("i8")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from rivulet.models.effects import item_effects
-from rivulet.plans.file_search import SEARCH_FILES_SQL, search_files, search_files_from_tables
+from rivulet.plans.file_search import SEARCH_FILES_SQL, _best_files, search_files, search_files_from_tables
 from rivulet.plans.film_scores import fair_film_scores, fair_film_scores_from_tables
 from rivulet.plans.suggestions import (QUERY_SUGGESTIONS_SQL, query_suggestions,
                                        query_suggestions_from_tables)
@@ -56,6 +58,20 @@ def test_file_search_is_the_same_in_small_blocks(spark, sf_small):
     assert rows_of(search_files(log.limit(0), lines)) == rows_of(search_files(log, lines.limit(0))) == []
 
 
+def test_scoring_a_block_takes_little_memory():
+    numbers = [str(i) for i in range(20_000)]
+    searches = pa.table({"query": [f"sea {i}" for i in numbers], "words": [["sea", i] for i in numbers]})
+    weights = pa.table({"word": ["sea"] * 500, "place": range(500), "weight": [1.0 + i % 7 for i in range(500)]})
+    tracemalloc.start()
+    try:
+        found = _best_files(3)(searches, weights)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.column("place").to_pylist() == [6, 13, 20] * 20_000
+    assert peak < 64 << 20
+
+
 def _plain_scores(rows, penalty=5.0):
     """The same least squares as one dense system."""
     users, u = np.unique([r[0] for r in rows], return_inverse=True)
