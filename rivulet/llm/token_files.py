@@ -156,7 +156,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_encoder, end = encoder(tokenizer), np.asarray([end_id], "<u4").tobytes()
         shard, first, names, data, held = TaskContext.get().partitionId(), 0, [], [], 0
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, 8 << 20):
             found = text_encoder.encode(batch.column(text).to_pylist())
             for name, ids in zip(batch.column(doc_id).to_pylist(), found):
                 names.append(name)
